@@ -639,3 +639,19 @@ def status_milestones_stream_job(spark, model_dir):
 def current_status_stream_job(spark, model_dir):
     return se.stream_current_status(spark, src.table_path(model_dir, "status_history"),
                                     new_run_folder(spark, "current_status_stream"))
+
+
+# --- reference SQL ----------------------------------------------------------------
+
+def reference_sql(name: str) -> str | None:
+    """DuckDB SQL stating the result of the job ``name`` over views named
+    after the model tables, or None where SQL cannot state it."""
+    from importlib.resources import files
+    path = files("quotelens.plans").joinpath("sql", f"{name}.sql")
+    return path.read_text() if path.is_file() else None
+
+
+def reference_sql_names() -> list[str]:
+    from importlib.resources import files
+    folder = files("quotelens.plans").joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
