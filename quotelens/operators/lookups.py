@@ -227,27 +227,32 @@ def decode_code(df: DataFrame, rows: DataFrame, value: str = "value_eff",
 
 
 def fx_rate_as_of(quotes: DataFrame, dictionaries: DataFrame, rows: DataFrame,
-                  target: str, rate_unit: str = "PL", at: str = "created_at",
+                  target: str, rate_unit: str | None = "PL", at: str = "created_at",
                   out: str = "rate") -> DataFrame:
     """Add the exchange rate from the quote's local currency to ``target``.
 
-    The rate unit's ``com_exchange_rates`` version valid at ``at`` (latest
-    start, then highest id), its row keyed ``target`` (lowest code), the
-    column titled with the quote's unit: rate = 1 / cell.  No version or row
-    gives NULL; a NULL cell or no column gives 0; a zero or malformed cell
-    gives NULL.
+    The ``com_exchange_rates`` version of ``rate_unit`` (``None``: the
+    quote's own unit) valid at ``at`` (latest start, then highest id), its
+    row keyed ``target`` (lowest code), the column titled with the quote's
+    unit: rate = 1 / cell.  No version or row gives NULL; a NULL cell or no
+    column gives 0; a zero or malformed cell gives NULL.
     """
-    rate_versions = dictionaries.where((F.col("unit") == F.lit(rate_unit))
-                                       & (F.col("name") == F.lit(RATE_DICTIONARY)))
+    rate_versions = dictionaries.where(F.col("name") == F.lit(RATE_DICTIONARY))
+    if rate_unit is not None:
+        rate_versions = rate_versions.where(F.col("unit") == F.lit(rate_unit))
     spans = one_rate_per_instant(rate_versions)
     table = (keyed_row(rate_versions.select("unit", "dict_id", "titles"), rows, target)
-             .select(F.col("dict_id").alias("_rid"), F.col("titles").alias("_rtitles"),
-                     F.col("cells").alias("_rcells")))
-    s = spans.select(F.col("span_from").alias("_sf"), F.col("span_to").alias("_st"),
-                     F.col("dict_id").alias("_sid"))
-    # The span table is a handful of rows: a broadcast nested-loop range join.
-    joined = (quotes.join(dimension(s), _in_span(F.col(at), F.col("_sf"), F.col("_st")), "left")
-              .join(dimension(table), F.col("_sid") == F.col("_rid"), "left"))
+             .select(F.col("unit").alias("_ru"), F.col("dict_id").alias("_rid"),
+                     F.col("titles").alias("_rtitles"), F.col("cells").alias("_rcells")))
+    s = spans.select(F.col("unit").alias("_su"), F.col("span_from").alias("_sf"),
+                     F.col("span_to").alias("_st"), F.col("dict_id").alias("_sid"))
+    in_span = _in_span(F.col(at), F.col("_sf"), F.col("_st"))
+    if rate_unit is None:
+        in_span = (F.col("unit") == F.col("_su")) & in_span
+    # The span table has a handful of rows per unit: a broadcast range join
+    # (nested-loop over the broadcast rows when every quote reads one unit).
+    joined = (quotes.join(dimension(s), in_span, "left")
+              .join(dimension(table), (F.col("_su") == F.col("_ru")) & (F.col("_sid") == F.col("_rid")), "left"))
     pos = F.array_position(F.col("_rtitles"), F.col("unit"))
     cell = F.when(pos > 0, F.try_element_at(F.col("_rcells"), pos.cast("int")))
     number = plain_number(cell)
@@ -256,7 +261,8 @@ def fx_rate_as_of(quotes: DataFrame, dictionaries: DataFrame, rows: DataFrame,
             .when(cell.isNull(), F.lit(0.0))
             .when(number.isNotNull() & (number != 0), F.lit(1.0) / number)
             .otherwise(F.lit(None).cast("double")))
-    return joined.withColumn(out, rate).drop("_sf", "_st", "_sid", "_rid", "_rtitles", "_rcells")
+    return (joined.withColumn(out, rate)
+            .drop("_su", "_sf", "_st", "_sid", "_ru", "_rid", "_rtitles", "_rcells"))
 
 
 def dictionary_lookup(quotes: DataFrame, dictionaries: DataFrame, rows: DataFrame,

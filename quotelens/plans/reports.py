@@ -148,8 +148,9 @@ def finance_summary(model: QuoteModel, p: ReportParams = ReportParams(),
     header = fx_rate_as_of(header, model.all_units("dictionaries"), model.all_units("dictionary_rows"),
                            p.currency, rate_unit=HOME_UNIT)
 
-    # Rollups only for the quotes that survived the filters.
-    items = model.quote_items.join(header.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
+    # Rollups only for the quotes that pass the filters on quote columns;
+    # the final joins drop the rest.
+    items = model.quote_items.join(quotes.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
     products = model.all_units("products")
     attrs = model.item_attributes
     names = ["old_mrc", "opex", "old_opex", "network_capex", "item_capex"]
@@ -383,19 +384,8 @@ def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
 
 def _rate_from_own_unit(df: DataFrame, dictionaries: DataFrame, rows: DataFrame,
                         currency: str) -> DataFrame:
-    """Rate from each quote's own unit's rate dictionary (one broadcast
-    lookup per unit, picked by the quote's unit)."""
-    from quotelens.sources.model import UNITS
-    out = df
-    names = []
-    for unit in UNITS:
-        name = f"_rate_{unit}"
-        out = fx_rate_as_of(out, dictionaries, rows, currency, rate_unit=unit, out=name)
-        names.append((unit, name))
-    rate = F.lit(None).cast("double")
-    for unit, name in names:
-        rate = F.when(F.col("unit") == F.lit(unit), F.col(name)).otherwise(rate)
-    return out.withColumn("rate", rate).drop(*[n for _, n in names])
+    """Rate from each quote's own unit's rate dictionary."""
+    return fx_rate_as_of(df, dictionaries, rows, currency, rate_unit=None)
 
 
 def eur_lob_revenue(model: QuoteModel, start, end, currency: str = "EUR") -> DataFrame:

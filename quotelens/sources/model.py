@@ -26,9 +26,15 @@ def table_path(model_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
-    """Read one table of the model under its declared schema."""
+    """Read one table of the model under its declared schema.
+
+    Fixed-size lookup tables are read into a single partition: every window,
+    aggregate and join among them then runs inside one task without a
+    shuffle, and the result is broadcast to the large tables.
+    """
     schema = SCHEMAS[table]
-    return spark.read.schema(schema).parquet(table_path(model_dir, table))
+    df = spark.read.schema(schema).parquet(table_path(model_dir, table))
+    return df.coalesce(1) if table in FIXED_SIZE_TABLES else df
 
 
 def unit_scan(spark: SparkSession, model_dir: str, table: str,
