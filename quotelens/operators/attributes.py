@@ -132,6 +132,17 @@ def first_values(attrs: DataFrame, codes: Sequence[str]) -> DataFrame:
             .groupBy(*ITEM_KEY).agg(*aggs))
 
 
+def first_amounts(attrs: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """One row per item with each code's value parsed as an amount; the
+    lowest attr_id wins when an item repeats a code (its value is parsed even
+    if malformed, giving NULL).  ``min_by`` over a double and a long keeps
+    the aggregate hash-based with a map-side partial step."""
+    aggs = [F.min_by(amount(F.col("value")), F.when(F.col("attr_code") == F.lit(code), F.col("attr_id")))
+            .alias(code) for code in codes]
+    return (attrs.where(F.col("attr_code").isin(list(codes)))
+            .groupBy(*ITEM_KEY).agg(*aggs))
+
+
 def attribute_pivot(items: DataFrame, attrs: DataFrame, codes: Sequence[str] = RULE_CODES) -> DataFrame:
     """One row per item, one text column per code (lowest attr_id wins)."""
     return (items.select(*ITEM_KEY)
