@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.functions.amounts import amount, integer
+from quotelens.sources.model import dimension
 
 PRICELIST_MARK = "pricelist"
 
@@ -177,7 +178,7 @@ def item_scope(items: DataFrame, products: DataFrame | None = None, counted: boo
             out = out.where(F.col("subordinate") == F.lit("N"))
         else:
             tops = products.where(F.col("subordinate") == F.lit("N")).select("unit", "product_id")
-            out = out.join(F.broadcast(tops), ["unit", "product_id"], "left_semi")
+            out = out.join(dimension(tops), ["unit", "product_id"], "left_semi")
     return out
 
 

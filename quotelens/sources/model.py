@@ -58,9 +58,32 @@ def shared_scan(spark: SparkSession, model_dir: str, table: str,
     return df.where(F.col("unit") == F.lit(home_unit)).drop("unit")
 
 
-def dimension(df: DataFrame) -> DataFrame:
-    """Mark a lookup side of a fixed-size table for broadcast."""
-    return F.broadcast(df)
+# Largest planned size of a lookup side that ``dimension`` marks for broadcast.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and column
+    widths; no job runs), or None when the plan carries none."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def dimension(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a lookup side for broadcast when its planned size is known and
+    at most ``limit`` bytes.
+
+    Lookup sides come from the fixed-size tables, so the check normally
+    passes.  Beyond the limit (or without an estimate) the side is left
+    unmarked: the join is then planned as a shuffle join, and adaptive
+    execution still broadcasts it if the size measured at run time is small.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= limit:
+        return F.broadcast(df)
+    return df
 
 
 class QuoteModel:
