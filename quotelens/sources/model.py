@@ -58,7 +58,8 @@ def shared_scan(spark: SparkSession, model_dir: str, table: str,
     return df.where(F.col("unit") == F.lit(home_unit)).drop("unit")
 
 
-# Largest planned size of a lookup side that ``dimension`` marks for broadcast.
+# Largest planned size of the tables a lookup side is derived from for
+# ``dimension`` to mark that side for broadcast.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 
@@ -71,16 +72,33 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def dimension(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup side for broadcast when its planned size is known and
-    at most ``limit`` bytes.
+def input_bytes(df: DataFrame) -> int | None:
+    """Planned size of the tables ``df`` reads (the leaves of its plan, after
+    column pruning), or None when a leaf carries no estimate.
+
+    Unlike ``estimated_bytes`` this does not multiply the sides of joins, so
+    it stays a tight bound for lookups that join small tables among
+    themselves and reduce the result again.
+    """
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except Exception:
+        return None
 
-    Lookup sides come from the fixed-size tables, so the check normally
-    passes.  Beyond the limit (or without an estimate) the side is left
-    unmarked: the join is then planned as a shuffle join, and adaptive
-    execution still broadcasts it if the size measured at run time is small.
+
+def dimension(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a lookup side for broadcast when the tables it reads are known to
+    total at most ``limit`` bytes.
+
+    Lookup sides are derived from the fixed-size tables by filters,
+    aggregates, windows and joins whose output is at most linear in their
+    input, so the size of those tables bounds the broadcast.  Beyond the
+    limit (or without an estimate) the side is left unmarked: the join is
+    then planned as a shuffle join, and adaptive execution still broadcasts
+    it if the size measured at run time is small.
     """
-    size = estimated_bytes(df)
+    size = input_bytes(df)
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df

@@ -65,3 +65,12 @@ def test_estimate_grows_with_the_table(spark):
     small = read_table(spark, os.path.join(data_dir(), "sf0.001"), "item_attributes")
     large = read_table(spark, model_folder(), "item_attributes")
     assert estimated_bytes(large) > estimated_bytes(small.select(F.col("unit")))
+
+
+def test_dated_version_lookup_never_shuffles_the_quotes(spark):
+    from quotelens.operators.lookups import attach_preferred_version
+    quotes = read_table(spark, model_folder(), "quotes").select("unit", "quote_id", "created_at", "country_code")
+    dictionaries = read_table(spark, model_folder(), "dictionaries")
+    df = attach_preferred_version(quotes, dictionaries, "com_exchange_rates")
+    assert optimized(df).count("strategy=broadcast") >= 2
+    assert "SortMergeJoin" not in physical(df)
