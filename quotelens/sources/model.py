@@ -73,15 +73,16 @@ def estimated_bytes(df: DataFrame) -> int | None:
 
 
 def input_bytes(df: DataFrame) -> int | None:
-    """Planned size of the tables ``df`` reads (the leaves of its plan, after
-    column pruning), or None when a leaf carries no estimate.
+    """Size of the tables ``df`` reads (the leaves of its analyzed plan, as
+    listed files), or None when a leaf carries no estimate.
 
     Unlike ``estimated_bytes`` this does not multiply the sides of joins, so
-    it stays a tight bound for lookups that join small tables among
-    themselves and reduce the result again.
+    it stays a bound for lookups that join small tables among themselves and
+    reduce the result again.  The analyzed plan already exists once the
+    DataFrame does, so the check runs no optimizer pass and no job.
     """
     try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
         return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return None
