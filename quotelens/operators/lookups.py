@@ -121,13 +121,12 @@ def winner_spans(versions: DataFrame, keys: Sequence[str],
              .groupBy(*keys, "p_from", "p_to")
              .agg(F.max_by("dict_id", "_prio").alias("dict_id")))
     ordered = Window.partitionBy(*keys).orderBy("p_from")
+    continues = ((F.lag("dict_id").over(ordered) == F.col("dict_id"))
+                 & (F.lag("p_to").over(ordered) == F.col("p_from")))
     islands = (cover
-               .withColumn("_prev_id", F.lag("dict_id").over(ordered))
-               .withColumn("_prev_to", F.lag("p_to").over(ordered))
-               .withColumn("_new", F.when((F.col("_prev_id") == F.col("dict_id"))
-                                          & (F.col("_prev_to") == F.col("p_from")), 0).otherwise(1))
-               .withColumn("_island", F.sum("_new").over(
-                   ordered.rowsBetween(Window.unboundedPreceding, 0))))
+               .select("*", F.when(continues, 0).otherwise(1).alias("_new"))
+               .select("*", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+                       .alias("_island")))
     return (islands.groupBy(*keys, "_island", "dict_id")
             .agg(F.min("p_from").alias("span_from"),
                  F.when(F.count_if(F.col("p_to").isNull()) > 0, F.lit(None))
