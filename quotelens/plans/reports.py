@@ -306,8 +306,10 @@ def item_detail(model: QuoteModel, p: ReportParams = ReportParams(),
                              products, "inner", ("product_code",))
     items = flt.product_filter(items, p.products)
     attrs = flt.attribute_filter(model.item_attributes, list(layout))
-    facts = (attrs.join(items.select("unit", "item_id", "quote_id", "renewal"), ITEM_KEY, "inner")
-             .join(header, QUOTE_KEY, "inner"))
+    # Items meet their quote first; the attribute rows, the largest input,
+    # then take part in one shuffle join on the item key.
+    item_rows = items.select("unit", "item_id", "quote_id", "renewal").join(header, QUOTE_KEY, "inner")
+    facts = attrs.join(item_rows, ITEM_KEY, "inner")
     facts = attribute_layout(facts, layout)
     decoded = decoded_attributes(facts, model.all_units("dictionaries"), model.all_units("dictionary_rows"))
     rate = F.col("rate")
@@ -366,9 +368,11 @@ def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
     items = items.join(dimension(lobs), ["unit", "product_code"], "inner")
     items = items.where(flt.lob_filter_expr(F.col("lob"), p.lobs))
     attrs = flt.attribute_filter(model.item_attributes, list(layout))
-    facts = (attrs.join(items.select("unit", "item_id", "quote_id", "product_code",
-                                     F.col("name").alias("product_name"), "lob"), ITEM_KEY, "inner")
-             .join(header, QUOTE_KEY, "inner"))
+    # As in the item detail: items meet their quote before the attribute rows.
+    item_rows = (items.select("unit", "item_id", "quote_id", "product_code",
+                              F.col("name").alias("product_name"), "lob")
+                 .join(header, QUOTE_KEY, "inner"))
+    facts = attrs.join(item_rows, ITEM_KEY, "inner")
     facts = attribute_layout(facts, layout)
     decoded = decoded_attributes(facts, dictionaries, rows)
     return decoded.select(
