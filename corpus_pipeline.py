@@ -21,10 +21,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep the documents that pass the fixed limits and the outlier test of their language and source."""
     run = new_run_folder(spark, "outliers")
     rows = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
-    measured = outliers.text_statistics(rows)
-    measured.drop("document", "text").write.parquet(f"{run}/statistics")
-    groups = outliers.robust_groups(spark.read.parquet(f"{run}/statistics"), run)
-    return outliers.judge(measured, groups).where("kept").select("document.*")
+    outliers.text_statistics(rows).drop("text").write.parquet(f"{run}/statistics")
+    measured = spark.read.parquet(f"{run}/statistics")
+    return outliers.judge(measured, outliers.robust_groups(measured, run)).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
