@@ -98,6 +98,27 @@ def _edge_windows(scheme: Scheme):
     return expand
 
 
+# Bits of the map of keys that ``among`` sends to every executor: 8 MB at most, whatever the input.
+KEY_MAP_BITS = 1 << 26
+
+
+def among(docs: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that may have a key in ``keyed``, rows that have none), so that a join need not shuffle all texts.
+
+    A bit map of the keys' remainders decides. Other keys with the same remainder may pass; the join sorts them out.
+    """
+    place = F.pmod("key", F.lit(KEY_MAP_BITS))
+    number = lambda name, column: F.call_function(name, column)
+    bits = keyed.groupBy(number("bitmap_bucket_number", place).alias("bucket")).agg(
+        number("bitmap_construct_agg", number("bitmap_bit_position", place)).alias("bits"))
+    at = number("bitmap_bit_position", place)
+    octet = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    found = F.coalesce(F.call_function("getbit", octet, (at % 8).cast("int")) == 1, F.lit(False))
+    marked = (docs.withColumn("bucket", number("bitmap_bucket_number", place)).join(F.broadcast(bits), "bucket", "left")
+              .withColumn("bucket", found).drop("bits"))
+    return marked.where("bucket").drop("bucket"), marked.where("not bucket").drop("bucket")
+
+
 def repeated_spans(docs: DataFrame, scheme: Scheme, folder: str) -> DataFrame:
     """(key, spans) of the texts that hold repeated windows; spans are (start, end) in units.
 
@@ -111,24 +132,27 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, folder: str) -> DataFrame:
         rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    runs = stored(docs.mapInArrow(_find_runs(scheme), "key long, first int, last int, core long, hull long"), "runs")
+    # Most cores occur once. They are dropped first, so that later steps see repeated text only.
+    runs = docs.mapInArrow(_find_runs(scheme), "key long, first int, last int, core long, hull long")
+    repeated = runs.groupBy("core").agg(F.count("*").alias("total")).where("total > 1").select("core")
+    runs = stored(runs.join(repeated, "core"), "runs")
     hulls = runs.groupBy("hull").agg(F.count("*").alias("copies"), F.min("core").alias("core"),
                                      F.min(F.struct("key", "first", "last")).alias("sample"))
-    cores = (hulls.groupBy("core").agg(F.sum("copies").alias("total"), F.count("*").alias("hulls"),
-                                       F.min("copies").alias("least")).where("total > 1"))
+    cores = hulls.groupBy("core").agg(F.count("*").alias("hulls"), F.min("copies").alias("least"))
     shared = stored(hulls.join(cores, "core").select(
         "hull", "copies", "sample", ((F.col("hulls") > 1) & (F.col("least") == 1)).alias("edge")), "shared")
     whole = (runs.join(shared.where("copies > 1").select("hull"), "hull")
              .select("key", F.col("first").alias("start"), (F.col("last") + scheme.length).alias("end")))
     edges = (shared.where("edge").groupBy("sample.key").agg(F.collect_list(F.struct(
         F.col("sample.first"), F.col("sample.last"), F.col("copies"))).alias("edges")))
-    windows = stored(docs.select("key", "text").dropDuplicates(["key"]).join(edges, "key").mapInArrow(
+    edges = stored(edges, "edges")
+    windows = stored(among(docs.select("key", "text"), edges)[0].dropDuplicates(["key"]).join(edges, "key").mapInArrow(
         _edge_windows(scheme), "key long, at int, window long, repeated boolean"), "windows")
     again = (windows.groupBy("window").agg(F.count("*").alias("found"), F.max("repeated").alias("repeated"))
              .where("found > 1 or repeated").select("window"))
     single = (windows.where("not repeated").join(again, "window")
               .select("key", F.col("at").alias("start"), (F.col("at") + scheme.length).alias("end")))
-    return whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return stored(whole.unionByName(single).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, cut: Callable[[bytes, list[tuple[int, int]]], tuple[int, bytes]]) -> DataFrame:
@@ -136,7 +160,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, cut: Callable[[bytes, list[t
 
     ``cut`` gets a text and its merged spans and returns the number of units and what is kept.
     """
-    rows = docs.drop("n_units", "n_removed", "n_spans", "kept").join(spans, "key", "left")
+    repeated, clean = among(docs.drop("n_units", "n_removed", "n_spans", "kept"), spans)
+    rows = repeated.join(spans, "key", "left").unionByName(clean, allowMissingColumns=True)
     others = [c for c in docs.columns if c not in ("key", "text", "n_units", "n_removed", "n_spans", "kept")]
     schema = docs.select(*others).schema
     for name, kind in (("n_units", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
