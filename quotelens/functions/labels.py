@@ -71,7 +71,7 @@ def grouped_number(c: Column, decimals: int) -> Column:
 
 def whole_percent(c: Column) -> Column:
     """A percentage number rounded half-even to a whole number, plus '%'."""
-    return F.concat(F.bround(c, 0).cast("decimal(38,0)").cast("string"), F.lit("%"))
+    return F.concat(F.bround(c, 0).try_cast("decimal(38,0)").cast("string"), F.lit("%"))
 
 
 def iso_date(c: Column | str) -> Column:

@@ -34,6 +34,33 @@ DETAIL_LAYOUT = {
     "sla_ui": 50,
 }
 
+# Labels that the item detail report shows instead of the stored ones.
+DETAIL_LABELS = {
+    "mb_price_result": "Marketing Price",
+    "result_nrc": "Non recurring revenue",
+    "result_reve": "Recurring revenue",
+    "RNL_prev_rev_result": "Previous recurring revenue",
+    "location_city_ui": "Client location: City (A-end)",
+    "location_city_b_ui": "Client location: City (B-end)",
+    "location_street_b_ui": "Client location",
+    "access_type_ui": "Access Type (A-end)",
+    "access_type_b_ui": "Access Type (B-end)",
+    "access_ui": "Access Type (B-end)",
+    "RNL_price_change_result": "Price change at renewal",
+}
+
+# Labels that the price-list report shows instead of the stored ones.
+PRICELIST_LABELS = {
+    "country_ui": "Local BU Price List",
+    "result_sgst_price": "Recurring revenue Suggested Price",
+    "recurring_reve_ui": "Recurring revenue Final Price",
+    "result_mrc_discount": "MRC discount",
+    "nrc_sgst_result": "Non-recurring revenue Suggested Price",
+    "nrc_ui": "Non-recurring revenue Final Price",
+    "result_nrc_discount": "NRC discount",
+    "RNL_prev_rev_result": "Previous recurring revenue",
+}
+
 # Attribute codes and ranks of the price-list layout.
 PRICELIST_LAYOUT = {
     "country_ui": 5,

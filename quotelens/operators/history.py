@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.labels import STATUS_ACCEPTED, STATUS_APPROVED, STATUS_SENT_FOR_APPROVAL
@@ -67,3 +67,18 @@ def entered_status(quotes: DataFrame, history: DataFrame, statuses: Sequence[int
                           & day_window(F.col("changed_at"), start, end))
             .select(*VERSION_KEY).distinct())
     return quotes.join(hits, VERSION_KEY, "left_semi")
+
+
+def status_durations(history: DataFrame) -> DataFrame:
+    """Time each quote version spent in each status.
+
+    Each event starts a stay that lasts until the version's next event; the last stay is
+    still running and counts as ``running_since``. Repeated and late deliveries change nothing.
+    """
+    stay = Window.partitionBy(*VERSION_KEY).orderBy("changed_at", "event_id")
+    stays = (history.dropDuplicates(["unit", "event_id"])
+             .withColumn("_until", F.lead("changed_at").over(stay)))
+    micros = F.expr("timestampdiff(MICROSECOND, changed_at, _until)")
+    return stays.groupBy(*VERSION_KEY, "status_id").agg(
+        (F.coalesce(F.sum(micros), F.lit(0)) / F.lit(1e6)).alias("seconds"),
+        F.max(F.when(F.col("_until").isNull(), F.col("changed_at"))).alias("running_since"))

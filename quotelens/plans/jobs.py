@@ -553,8 +553,23 @@ def approval_decision_job(spark, model_dir):
 
 
 def renewal_portfolio_summary_job(spark, model_dir):
-    approvals = renewal_approvals_job(spark, model_dir)
-    return rn.renewal_portfolio_summary(approvals)
+    _, t = _rule_tables(spark, model_dir)
+    return rn.renewal_portfolio_summary(renewal_approvals_job(spark, model_dir), rn.rule_items(*t))
+
+
+def renewal_months_by_revenue_job(spark, model_dir):
+    _, t = _rule_tables(spark, model_dir)
+    return rn.quote_renewal_months(*t, divisor="revenue")
+
+
+def status_durations_job(spark, model_dir):
+    return hist.status_durations(_model(spark, model_dir).status_history).select(
+        "unit", "family_no", "version", "status_id", "seconds", "running_since")
+
+
+def report_labels_job(spark, model_dir):
+    attributes = _model(spark, model_dir).item_attributes
+    return attributes.select("unit", "attr_id", "attr_code", rep.report_label(flt.DETAIL_LABELS).alias("label"))
 
 
 def renewal_decision_writeback_job(spark, model_dir):

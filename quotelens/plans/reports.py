@@ -102,6 +102,8 @@ def quote_header(quotes: DataFrame, results: DataFrame, codes: DataFrame, salesp
 
 def _filtered_quotes(model: QuoteModel, p: ReportParams) -> DataFrame:
     q = model.quotes
+    if p.units is not None:
+        q = q.where(F.col("unit").isin(list(p.units)))
     if p.created_from is not None or p.created_to is not None:
         q = q.where(flt.day_window(F.col("created_at"), p.created_from, p.created_to))
     q = flt.modified_between(q, p.modified_from, p.modified_to)
@@ -289,6 +291,14 @@ def decoded_attributes(attrs_with_quote: DataFrame, dictionaries: DataFrame, row
     return dict_rows.unionByName(others)
 
 
+def report_label(labels: dict[str, str]) -> Column:
+    """The report's own label of an attribute code, else the stored label."""
+    label = F.col("label")
+    for code, text in labels.items():
+        label = F.when(F.col("attr_code") == F.lit(code), F.lit(text)).otherwise(label)
+    return label
+
+
 def item_detail(model: QuoteModel, p: ReportParams = ReportParams(),
                 layout: dict = flt.DETAIL_LAYOUT) -> DataFrame:
     """Per quote, counted item and whitelisted attribute: the decoded value as
@@ -325,7 +335,7 @@ def item_detail(model: QuoteModel, p: ReportParams = ReportParams(),
         "lost_reason", "lost_comments", "lost_stage", "cust_type", "item_id",
         "salesman_name", accepted_date("status_id", "modified_at").alias("accepted"),
         renewal_mark("renewal").alias("renewal"),
-        F.col("label").alias("attr_label"), F.col("rank").alias("attr_rank"), "attr_code",
+        report_label(flt.DETAIL_LABELS).alias("attr_label"), F.col("rank").alias("attr_rank"), "attr_code",
         render_value(decoded, rate).alias("value"),
         "dict_id", "attr_id", "quote_id")
 
@@ -339,7 +349,9 @@ def with_opportunity(quotes: DataFrame, crm: DataFrame) -> DataFrame:
     ignoring case and trailing spaces but not accents."""
     o = crm.select(F.col("opportunity_no").alias("crm_no"), "lost_reason", "lost_comments",
                    "lost_stage", _crm_key(F.col("opportunity_no")).alias("_crm_key"))
-    return (quotes.withColumn("_quote_key", _crm_key(F.col("opportunity_no")))
+    # Quotes without a number get a key of their own, so that they don't meet in one partition.
+    none = F.concat_ws(":", F.lit("\u0000"), F.col("unit"), F.col("quote_id").cast("string"))
+    return (quotes.withColumn("_quote_key", F.coalesce(_crm_key(F.col("opportunity_no")), none))
             .join(o, F.col("_quote_key") == F.col("_crm_key"), "left")
             .drop("_quote_key", "_crm_key"))
 
@@ -364,8 +376,8 @@ def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
     products = model.all_units("products")
     items = with_own_product(model.quote_items, products, "inner", ("product_code", "name"))
     items = flt.product_filter(items, pricelist=True)
-    lobs = lob_from_flags(dictionaries, rows).select("unit", "product_code", "lob")
-    items = items.join(dimension(lobs), ["unit", "product_code"], "inner")
+    lobs = lob_from_flags(dictionaries, rows, HOME_UNIT).select("product_code", "lob")
+    items = items.join(dimension(lobs), "product_code", "inner")
     items = items.where(flt.lob_filter_expr(F.col("lob"), p.lobs))
     attrs = flt.attribute_filter(model.item_attributes, list(layout))
     # As in the item detail: items meet their quote before the attribute rows.
@@ -380,7 +392,7 @@ def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
         F.col("customer_name").alias("cust_name"), F.col("bid_type").alias("bid_appr_type"),
         "cust_type", "comment", "salesman_name", "user_country",
         F.col("ndata13").alias("contract_period"), F.col("vdata22").alias("sub_loa_renewal"),
-        "product_name", F.col("label").alias("attr_label"), F.col("rank").alias("attr_rank"),
+        "product_name", report_label(flt.PRICELIST_LABELS).alias("attr_label"), F.col("rank").alias("attr_rank"),
         F.col("created_at").alias("created"), "product_code", "lob",
         render_value(decoded, F.col("rate")).alias("value"),
         "attr_code", "dict_id", "attr_id", "quote_id")
