@@ -34,8 +34,8 @@ class Windows:
 
     def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         texts = [text for _, text in items]
-        data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-        offsets = np.append(0, np.cumsum([len(t) + 1 for t in texts]))
+        data = np.frombuffer(b"".join(t + b" " for t in texts), np.uint8)
+        offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
         starts, ends, first = word_bounds(data, offsets, IS_WORD)
         hashes = word_hashes(data, starts, ends, LOWER)
         self.window = window
