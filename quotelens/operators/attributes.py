@@ -190,17 +190,48 @@ def quote_measures(items: DataFrame, attrs: DataFrame, products: DataFrame,
     matching attribute row exists.  Renewed and all top-level item counts
     come from the same pass."""
     per_item = item_measures(attrs, measures)
-    scoped = counting_items(items, products)
-    joined = scoped.join(per_item, ITEM_KEY, "left")
+    joined = counting_items(items, products).join(per_item, ITEM_KEY, "left")
+    return joined.groupBy(*QUOTE_KEY).agg(*_measure_sums(measures))
+
+
+def _measure_sums(measures: Mapping[str, Sequence[str]]) -> list[Column]:
+    """Sums of per-item measures and the item counts, over rows of ``counting_items``."""
     aggs = []
     for name in measures:
         value = F.col(name)
         if name not in ALL_COUNTED_MEASURES:
             value = F.when(F.col("top"), value)
         aggs.append(F.sum(value).alias(name))
-    aggs += [F.count_if(F.col("top")).alias("all_items"),
-             F.count_if(F.col("top") & (F.col("renewal") == F.lit("T"))).alias("renewed_items")]
-    return joined.groupBy(*QUOTE_KEY).agg(*aggs)
+    return aggs + [F.count_if(F.col("top")).alias("all_items"),
+                   F.count_if(F.col("top") & (F.col("renewal") == F.lit("T"))).alias("renewed_items")]
+
+
+def quote_measures_by_lob(items: DataFrame, attrs: DataFrame, products: DataFrame,
+                          measures: Mapping[str, Sequence[str]], home_unit: str = HOME_UNIT) -> DataFrame:
+    """``quote_measures`` with ``lob_vals``, the rows of ``lob_revenue`` as an
+    array of (lob, lob_val), from one pass over the attribute rows.
+
+    Items are first summed per quote and set of LOBs that their product maps to;
+    a quote has few such sets, so collecting them per quote is bounded.
+    """
+    lobs = (home_lob_map(products, home_unit).groupBy("product_code")
+            .agg(F.sort_array(F.collect_set("lob")).alias("lobs")))
+    per_item = item_measures(attrs, {**measures, "reve": REVENUE_CODES})
+    parts = (counting_items(items, products).join(dimension(lobs), "product_code", "left")
+             .join(per_item, ITEM_KEY, "left")
+             .groupBy(*QUOTE_KEY, "lobs")
+             .agg(*_measure_sums(measures), F.sum(F.when(F.col("top"), F.col("reve"))).alias("reve")))
+    earning = F.when(F.col("lobs").isNotNull() & F.col("reve").isNotNull(), F.struct("lobs", "reve"))
+    quotes = parts.groupBy(*QUOTE_KEY).agg(
+        *[F.sum(c).alias(c) for c in (*measures, "all_items", "renewed_items")], F.collect_list(earning).alias("_parts"))
+    names = F.array_sort(F.array_distinct(F.flatten(F.transform("_parts", lambda x: x["lobs"]))))
+
+    def revenue(lob: Column) -> Column:
+        own = F.filter("_parts", lambda x: F.array_contains(x["lobs"], lob))
+        return F.aggregate(own, F.lit(0.0), lambda total, x: total + x["reve"])
+
+    return quotes.withColumn("lob_vals", F.transform(
+        names, lambda lob: F.struct(lob.alias("lob"), revenue(lob).alias("lob_val")))).drop("_parts")
 
 
 def quote_rollups(quotes: DataFrame, items: DataFrame, attrs: DataFrame,

@@ -285,14 +285,25 @@ def lob_from_flags(dictionaries: DataFrame, rows: DataFrame, unit: str | None =
     The LOB is the title of the first of cells 2..6 that reads as the number 1;
     otherwise an error label.  Columns: unit, dict_id, product_code, lob.
     """
+    return _flagged_lobs(dictionaries, rows, unit).select("unit", "dict_id", "product_code", "lob")
+
+
+def one_lob_per_code(dictionaries: DataFrame, rows: DataFrame, unit: str) -> DataFrame:
+    """(product_code, lob) of ``lob_from_flags`` for one unit; of several rows for a
+    product code, the latest version wins, then the lowest row code."""
+    preference = F.struct("valid_from", "dict_id", -F.col("code"))
+    return (_flagged_lobs(dictionaries, rows, unit).groupBy("product_code")
+            .agg(F.max_by("lob", preference).alias("lob")))
+
+
+def _flagged_lobs(dictionaries: DataFrame, rows: DataFrame, unit: str | None) -> DataFrame:
     versions = versions_named(dictionaries, LOB_DICTIONARY).where(F.col("valid_to").isNull())
     if unit is not None:
         versions = versions.where(F.col("unit") == F.lit(unit))
-    joined = rows.join(dimension(versions.select("unit", "dict_id", "titles")), ["unit", "dict_id"])
+    joined = rows.join(dimension(versions.select("unit", "dict_id", "titles", "valid_from")), ["unit", "dict_id"])
     lob = F.lit(NO_LOB_LABEL)
     for pos in range(6, 1, -1):
         flag = amount(F.try_element_at("cells", F.lit(pos)))
         lob = F.when(flag == 1, F.try_element_at("titles", F.lit(pos))).otherwise(lob)
-    return joined.select("unit", "dict_id",
-                         F.try_element_at("cells", F.lit(1)).alias("product_code"),
-                         lob.alias("lob"))
+    return joined.select("unit", "dict_id", "code", "valid_from",
+                         F.try_element_at("cells", F.lit(1)).alias("product_code"), lob.alias("lob"))

@@ -27,7 +27,7 @@ from quotelens.operators.attributes import (
     ROLLUP_MEASURES,
     attribute_layout,
     lob_revenue,
-    quote_measures,
+    quote_measures_by_lob,
     renewal_class_expr,
     resolve_attribute,
     with_own_product,
@@ -130,13 +130,23 @@ def _converted(slot: str, rate: Column, null_zero: bool = False) -> Column:
 
 
 def finance_summary(model: QuoteModel, p: ReportParams = ReportParams(),
-                    discount_dash: str = "zero", distinct: bool = True) -> DataFrame:
+                    discount_dash: str = "zero") -> DataFrame:
     """Finance summary: one row per (quote, selected LOB) with 59 measures.
 
     Quote-level measures repeat on each LOB row.  A quote with no revenue in
     any selected LOB appears once with a NULL LOB only when '0' is selected.
     Money is converted with the home unit's rate as of quote creation.
     """
+    quotes = _finance_quotes(model, p, discount_dash)
+    rows = quotes.withColumn("_lob", F.explode_outer("lob_vals"))
+    rows = rows.withColumn("lob", F.col("_lob.lob")).withColumn("lob_val", F.col("_lob.lob_val"))
+    return (rows.where(flt.lob_filter_expr(F.col("lob"), p.lobs))
+            .select(*[c for c in quotes.columns if c != "lob_vals"]))
+
+
+def _finance_quotes(model: QuoteModel, p: ReportParams, discount_dash: str) -> DataFrame:
+    """One row per quote of the finance summary; ``lob_vals`` holds the converted
+    revenue per selected LOB, and ``lob`` and ``lob_val`` are left NULL."""
     quotes = _filtered_quotes(model, p)
     header = quote_header(quotes, model.quote_results, model.quote_codes, model.salespeople,
                           surname_first=True)
@@ -156,15 +166,11 @@ def finance_summary(model: QuoteModel, p: ReportParams = ReportParams(),
     products = model.all_units("products")
     attrs = model.item_attributes
     names = ["old_mrc", "opex", "old_opex", "network_capex", "item_capex"]
-    measures = quote_measures(items, attrs, products, {k: ROLLUP_MEASURES[k] for k in names})
-    lobs = lob_revenue(items, attrs, products)
-    named = [x for x in p.lobs if x != "0"]
-    lobs = lobs.where(F.col("lob").isin(named) if named else F.lit(False))
+    measures = quote_measures_by_lob(items, attrs, products, {k: ROLLUP_MEASURES[k] for k in names})
 
     rate = F.col("rate")
-    joined = (header.join(measures, QUOTE_KEY, "left")
-              .join(lobs, QUOTE_KEY, "left")
-              .where(flt.lob_filter_expr(F.col("lob"), p.lobs)))
+    joined = header.join(measures, QUOTE_KEY, "left")
+    selected = F.filter("lob_vals", lambda x: x["lob"].isin([lob for lob in p.lobs if lob != "0"]))
     old_mrc_prev = F.coalesce(amount("ndata23", empty=0.0), F.col("old_mrc"), F.lit(0.0))
     cols = [
         F.col("quote_id").alias("id"),
@@ -192,19 +198,20 @@ def finance_summary(model: QuoteModel, p: ReportParams = ReportParams(),
         "approved",
         F.col("accepted").alias("approved_oe"),
         "approval_filter",
-        (F.col("lob_val") * rate).alias("lob_val"),
+        F.lit(None).cast("double").alias("lob_val"),
         (F.col("old_mrc") * rate).alias("old_mon_recur_reve"),
         (F.col("opex") * rate).alias("mon_recur_opex"),
         (F.col("old_opex") * rate).alias("old_mon_recur_opex"),
         (F.col("item_capex") * rate).alias("reus_capex"),
         (F.col("network_capex") * rate).alias("network_capex"),
         ((amount("vdata5", empty=0.0) - old_mrc_prev) * rate).alias("tot_prev_reve_change"),
-        "lob",
+        F.lit(None).cast("string").alias("lob"),
         F.coalesce(F.col("renewed_items"), F.lit(0)).alias("renewed_items_count"),
         F.coalesce(F.col("all_items"), F.lit(0)).alias("all_items_count"),
+        F.transform(selected, lambda x: F.struct(x["lob"].alias("lob"), (x["lob_val"] * rate).alias("lob_val")))
+        .alias("lob_vals"),
     ]
-    out = joined.select(*cols)
-    return out.distinct() if distinct else out
+    return joined.select(*cols)
 
 
 def order_summary_rows(df: DataFrame, family: str = "calc_number", lob: str = "lob",
@@ -226,16 +233,15 @@ def summary_matrix(model: QuoteModel, p: ReportParams = ReportParams(),
     """
     if network_capex not in ("as_written", "once"):
         raise ValueError("network_capex must be 'as_written' or 'once'")
-    rows = finance_summary(model, p, discount_dash="null")
-    lob_cols = {name.lower(): F.max(F.when(F.col("lob") == F.lit(name), F.col("lob_val")))
-                for name in REPORT_LOBS}
-    first = [c for c in rows.columns if c not in ("lob", "lob_val", "network_capex")]
-    key = ["bu", "id"]
-    aggs = [F.any_value(c).alias(c) for c in first if c not in key]
-    aggs += [v.alias(k) for k, v in lob_cols.items()]
-    net = F.sum("network_capex") if network_capex == "as_written" else F.any_value("network_capex")
-    aggs.append(net.alias("network_capex"))
-    m = rows.groupBy(*key).agg(*aggs)
+    quotes = _finance_quotes(model, p, discount_dash="null")
+    lob_rows = F.coalesce(F.size("lob_vals"), F.lit(0))
+    if "0" in p.lobs:
+        lob_rows = F.greatest(lob_rows, F.lit(1))
+    revenue = F.map_from_entries("lob_vals")
+    lob_cols = {name.lower(): F.try_element_at(revenue, F.lit(name)) for name in REPORT_LOBS}
+    m = quotes.where(lob_rows > 0).withColumns(lob_cols)
+    if network_capex == "as_written":
+        m = m.withColumn("network_capex", F.col("network_capex") * lob_rows)
     total_capex = F.coalesce(F.col("reus_capex"), F.lit(0.0)) + F.coalesce(F.col("tot_capex"), F.lit(0.0))
     leading = ["calc_number", "version", "status", "cust_name", "bid_appr_type", "cust_type",
                "salesman_name", "user_country", "user_bu", "loa", "sub_loa_discount",
@@ -282,13 +288,9 @@ def decoded_attributes(attrs_with_quote: DataFrame, dictionaries: DataFrame, row
     dictionary (country or 'ALL', valid at creation) and decoded; other rows
     pass with NULL ``dict_id``.  Matching versions multiply rows."""
     resolved = resolve_attribute(attrs_with_quote)
-    is_dict = F.col("kind") == F.lit("Dictionary")
-    dict_rows = dictionary_as_of(resolved.where(is_dict), dictionaries, F.col("dict_eff"))
-    dict_rows = decode_code(dict_rows, rows, value="value_eff", out="label_decoded")
-    others = (resolved.where(~is_dict | is_dict.isNull())
-              .withColumn("dict_id", F.lit(None).cast("long"))
-              .withColumn("label_decoded", F.lit(None).cast("string")))
-    return dict_rows.unionByName(others)
+    wanted = F.when(F.col("kind") == F.lit("Dictionary"), F.col("dict_eff"))
+    versions = dictionary_as_of(resolved, dictionaries, wanted)
+    return decode_code(versions, rows, value="value_eff", out="label_decoded")
 
 
 def report_label(labels: dict[str, str]) -> Column:
