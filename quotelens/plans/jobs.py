@@ -25,6 +25,7 @@ from quotelens.operators import options as opt
 from quotelens.operators import quality
 from quotelens.operators import renewals as rn
 from quotelens.operators.ordering import sequence_number
+from quotelens.plans import portfolio as port
 from quotelens.plans import reports as rep
 from quotelens.plans.params import REPORT_LOBS, ReportParams
 from quotelens.session import new_run_folder
@@ -617,6 +618,36 @@ def pricelist_detail_job(spark, model_dir):
     return rep.pricelist_detail(_model(spark, model_dir), ALL_UNITS_REPORT)
 
 
+# --- register-wide views ----------------------------------------------------------
+
+def quote_funnel_job(spark, model_dir):
+    return port.quote_funnel(_model(spark, model_dir))
+
+
+def contracted_revenue_job(spark, model_dir):
+    return port.contracted_revenue(_model(spark, model_dir))
+
+
+def lost_revenue_job(spark, model_dir):
+    return port.lost_revenue(_model(spark, model_dir))
+
+
+def unit_finance_totals_job(spark, model_dir):
+    return port.unit_finance_totals(_model(spark, model_dir))
+
+
+def pricelist_matrix_job(spark, model_dir):
+    return port.pricelist_matrix(_model(spark, model_dir))
+
+
+def renewal_decision_audit_job(spark, model_dir):
+    return port.renewal_decision_audit(_model(spark, model_dir))
+
+
+def broken_references_job(spark, model_dir):
+    return port.broken_references(_model(spark, model_dir), new_run_folder(spark, "broken_references"))
+
+
 # --- sinks and merges -----------------------------------------------------------
 
 def report_export_job(spark, model_dir):
