@@ -74,3 +74,11 @@ def test_dated_version_lookup_never_shuffles_the_quotes(spark):
     df = attach_preferred_version(quotes, dictionaries, "com_exchange_rates")
     assert optimized(df).count("strategy=broadcast") >= 2
     assert "SortMergeJoin" not in physical(df)
+
+
+def test_reports_scan_the_attribute_table_once(spark):
+    for job in (jobs.finance_summary_job, jobs.summary_matrix_job, jobs.item_detail_job, jobs.pricelist_detail_job,
+                jobs.unit_finance_totals_job, jobs.pricelist_matrix_job):
+        scans = [line for line in physical(job(spark, model_folder())).splitlines()
+                 if "FileScan" in line and "item_attributes" in line]
+        assert len(scans) == 1, job.__name__
