@@ -141,6 +141,11 @@ def test_pieces_give_the_text_back_and_the_best_score(docs):
     values = list(scores.values())
     for text in ("▁abab", "▁aababba", "▁bbabab"):
         assert sum(values[i] for i in coder.segment(text)) == pytest.approx(best(text))
+    words = ["▁abab", "▁aababba", "b", "é😀ab", "▁\nbab", "▁bbabab", "\0"]
+    together = coder.short.segment(words, coder.byte_ids)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in together] == [coder.segment(w) for w in words]
+    texts = ["", "ab é" + "ab" * 100 + " b", "ab"]
+    assert [coder.decode(ids) for ids in coder.encode(texts)] == texts
 
 
 def test_statistics_and_outliers(docs, spark, tmp_path):
