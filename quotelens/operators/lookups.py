@@ -169,12 +169,13 @@ def preferred_version_spans(dictionaries: DataFrame, name: str | Column) -> tupl
     return by_country, all_only
 
 
-def attach_preferred_version(df: DataFrame, dictionaries: DataFrame, name: str,
+def attach_preferred_version(df: DataFrame, dictionaries: DataFrame, name: str | Column,
                              at: str = "created_at", country: str = "country_code",
                              out: str = "dict_id") -> DataFrame:
     """Add ``out``: the one version of ``name`` valid for each row of ``df``.
 
-    Same unit, valid at ``at``; the row's country beats 'ALL', then the latest
+    ``name`` may be a condition on ``dictionaries``, for units that read differently
+    named ones.  Same unit, valid at ``at``; the row's country beats 'ALL', then the latest
     start, then the highest id.  Two broadcast range joins; ``df`` keeps its
     partitioning and row count.
     """

@@ -7,8 +7,10 @@ sub-folder (nothing is ever overwritten or deleted).  The checkpoint records
 which files were merged, so a restart resumes after the last committed batch
 and a re-run over merged files adds nothing new.
 
-The table is read back through ``read_merged``, which applies the same
-per-key rule across batches.  The rule is deterministic and idempotent
+After the stream has caught up, ``write_keyed`` folds the new increments into
+the last keyed version of the table and writes the result, one row per key, as
+the next version.  Readers take the newest complete version, so no read has to
+group old increments again.  The per-key rule is deterministic and idempotent
 (reducing a row with itself gives that row), so a replayed batch or a second
 delivery of the same rows cannot change the table's content.
 """
@@ -65,6 +67,37 @@ def read_increments(spark: SparkSession, target: str, schema: StructType) -> Dat
     return spark.read.schema(full).parquet(os.path.join(target, "batch-*"))
 
 
+def newest_version(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete keyed version, None before the first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "keyed-*", "_SUCCESS"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((mark.getPath().getParent().toString() for mark in found or []), default=None)
+
+
+def read_keyed(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The merged table as last written: one row per key."""
+    version = newest_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no merged table under {target}")
+    return spark.read.schema(schema).parquet(version)
+
+
+def write_keyed(spark: SparkSession, target: str, schema: StructType,
+                reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold the increments since the last keyed version into a new one and return it."""
+    version = newest_version(spark, target)
+    merged_to = int(os.path.basename(version).split("-")[1]) if version else -1
+    fresh = read_increments(spark, target, schema).where(F.col("_batch") > merged_to)
+    last = fresh.agg(F.max("_batch")).first()[0]
+    if last is not None or version is None:  # a first delivery without rows gives an empty table
+        rows = fresh.drop("_batch")
+        if version:
+            rows = rows.unionByName(read_keyed(spark, target, schema))
+        path = os.path.join(target, f"keyed-{last or 0:012d}-{uuid.uuid4().hex}")
+        reduce(rows).select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
+    return read_keyed(spark, target, schema)
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of a Parquet dataset: a folder whose files arrive over

@@ -24,19 +24,19 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from quotelens.functions.labels import STATUS_ACCEPTED, STATUS_APPROVED
 from quotelens.sources.schemas import SCHEMAS
-from quotelens.streaming.merge import read_increments, reduce_latest, run_merge, stream_table
+from quotelens.streaming.merge import read_increments, read_keyed, reduce_latest, run_merge, stream_table, write_keyed
 
 EVENT_KEY = ["unit", "event_id"]
 QUOTE_KEY = ["unit", "quote_id"]
 VERSION_KEY = ["unit", "family_no", "version"]
 
 
-def _event_order():
-    return [F.col("loaded_at"), F.col("changed_at")]
+def _latest_event(events: DataFrame) -> DataFrame:
+    return reduce_latest(events, EVENT_KEY, [F.col("loaded_at"), F.col("changed_at")])
 
 
-def _snapshot_order():
-    return [F.col("modified_at").isNotNull(), F.col("modified_at")]
+def _latest_snapshot(quotes: DataFrame) -> DataFrame:
+    return reduce_latest(quotes, QUOTE_KEY, [F.col("modified_at").isNotNull(), F.col("modified_at")])
 
 
 def _paths(work_dir: str) -> tuple[str, str]:
@@ -49,15 +49,12 @@ def merge_status_history(spark: SparkSession, source: str, work_dir: str,
     schema = SCHEMAS["status_history"]
     target, checkpoint = _paths(work_dir)
     stream = stream_table(spark, source, schema, files_per_batch)
-    run_merge(stream, target, checkpoint, lambda b: reduce_latest(b, EVENT_KEY, _event_order()))
-    return read_status_history(spark, work_dir)
+    run_merge(stream, target, checkpoint, _latest_event)
+    return write_keyed(spark, target, schema, _latest_event)
 
 
 def read_status_history(spark: SparkSession, work_dir: str) -> DataFrame:
-    schema = SCHEMAS["status_history"]
-    target, _ = _paths(work_dir)
-    merged = reduce_latest(read_increments(spark, target, schema).drop("_batch"), EVENT_KEY, _event_order())
-    return merged.select(*schema.fieldNames())
+    return read_keyed(spark, _paths(work_dir)[0], SCHEMAS["status_history"])
 
 
 def merge_quote_snapshots(spark: SparkSession, source: str, work_dir: str,
@@ -66,16 +63,12 @@ def merge_quote_snapshots(spark: SparkSession, source: str, work_dir: str,
     schema = SCHEMAS["quotes"]
     target, checkpoint = _paths(work_dir)
     stream = stream_table(spark, source, schema, files_per_batch)
-    run_merge(stream, target, checkpoint, lambda b: reduce_latest(b, QUOTE_KEY, _snapshot_order()))
-    return read_quote_snapshots(spark, work_dir)
+    run_merge(stream, target, checkpoint, _latest_snapshot)
+    return write_keyed(spark, target, schema, _latest_snapshot)
 
 
 def read_quote_snapshots(spark: SparkSession, work_dir: str) -> DataFrame:
-    schema = SCHEMAS["quotes"]
-    target, _ = _paths(work_dir)
-    merged = reduce_latest(read_increments(spark, target, schema).drop("_batch"), QUOTE_KEY,
-                           _snapshot_order())
-    return merged.select(*schema.fieldNames())
+    return read_keyed(spark, _paths(work_dir)[0], SCHEMAS["quotes"])
 
 
 MILESTONE_SCHEMA = StructType([
