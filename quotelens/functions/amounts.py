@@ -71,14 +71,9 @@ def normalize_discount(c: Column | str, dash: str = "zero") -> Column:
     if dash not in ("zero", "null"):
         raise ValueError("dash must be 'zero' or 'null'")
     t = F.trim(_col(c))
-    rest =F.substring(t, F.lit(1), F.length(t) - F.lit(1))
+    rest = F.substring(t, F.lit(1), F.length(t) - F.lit(1))
     dash_value = F.lit(0.0) if dash == "zero" else F.lit(None).cast("double")
     return (F.when(t.endswith("%") & rest.rlike(PLAIN_NUMBER_PATTERN),
                    rest.try_cast("double") / F.lit(100.0))
             .when(t.rlike(PLAIN_NUMBER_PATTERN), t.try_cast("double"))
             .when(t == F.lit("-"), dash_value))
-
-
-def decimal_amount(c: Column) -> Column:
-    """An amount (NULL as 0) as ``decimal(38, 6)`` so sums are exact to six places."""
-    return F.coalesce(amount(c), F.lit(0.0)).cast("decimal(38,6)")

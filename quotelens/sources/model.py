@@ -129,7 +129,3 @@ class QuoteModel:
         if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
-
-    @staticmethod
-    def is_fixed_size(name: str) -> bool:
-        return name in FIXED_SIZE_TABLES

@@ -360,7 +360,8 @@ def test_bundle_price(spark):
 
 def test_lob_filter_zero_alone_keeps_every_quote(spark, rollup_model):
     m = QuoteModel(spark, rollup_model)
-    assert flt.lob_filter_expr(F.lit(None), ["0"]) is not None
+    lobs = spark.createDataFrame([("Voice",), (None,)], "lob string")
+    assert [r.lob for r in lobs.where(flt.lob_filter_expr(F.col("lob"), ["0"])).collect()] == [None]
     rows = rep.finance_summary(m, ReportParams(lobs=("0",))).collect()
     assert [r.id for r in rows] == [1]
 
@@ -372,4 +373,10 @@ def test_item_scope(spark):
     products = frame(spark, "products", [dict(product_id=1, unit="PL", product_code="x", name="x", subordinate="N")])
     assert sorted(r.item_id for r in flt.item_scope(items, products, True, True).collect()) == [1]
     assert sorted(r.item_id for r in flt.item_scope(items, products, True, False).collect()) == [1, 2]
-    assert attr.item_counts is not None
+
+
+def test_summary_order_is_family_then_report_lobs_then_version(spark):
+    rows = [(2, "Data", "1"), (1, "Voice", "1"), (1, None, "1"), (1, "Data", "2"), (1, "Data", "1"), (1, "Aside", "1")]
+    ordered = rep.order_summary_rows(spark.createDataFrame(rows, "calc_number long, lob string, version string"))
+    assert [tuple(r) for r in ordered.collect()] == [
+        (1, "Data", "1"), (1, "Data", "2"), (1, "Voice", "1"), (1, None, "1"), (1, "Aside", "1"), (2, "Data", "1")]
