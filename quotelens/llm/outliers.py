@@ -3,7 +3,8 @@
 Each text gives a vector of transformed statistics. The centre and spread of a
 group's usual texts come from minimum-covariance-determinant estimates, which a
 minority of junk cannot shift, and texts far away in Mahalanobis distance are
-rejected. Everything runs as Spark SQL expressions.
+rejected. Sources with few texts are judged by the estimate of their language, and
+small languages by that of all texts. Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ MAX_REPEATED_PERCENT = 50
 # Share of a group's texts whose covariance determinant is minimised, and the concentration steps.
 SUPPORT = 0.75
 STEPS = 3
-# Groups with fewer texts are judged by the fixed limits alone.
+# Groups with fewer texts have no estimate of their own; a wider one judges them.
 MIN_GROUP = 100
 # Squared robust distance over its median above which a text is rejected.
 MAX_DISTANCE = 60.0
@@ -29,6 +30,8 @@ FEATURES = ("symbols", "word_length", "repeats", "capitals")
 # differ a little. Repeats vary by themselves in short texts and have a fixed limit already.
 LEAST_SPREAD = {"symbols": 0.05, "word_length": 0.05, "repeats": 0.3, "capitals": 0.05}
 GROUP = ("lang", "source")
+# Every text counts in the pools of its language and source (width 0), its language (1) and all texts (2).
+POOL = ("width", *GROUP)
 
 # Words inside 3-word windows that occur at least twice in the text. A window's hash shares its
 # 64 bits with the window's place: sorted, equal windows are neighbours and their places can be read back.
@@ -74,9 +77,9 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows with the columns of their group; rows of other groups get NULLs."""
-    same = [rows[c].eqNullSafe(groups[c]) for c in GROUP]
-    return rows.join(groups, same, "left").drop(*[groups[c] for c in GROUP])
+    """Rows with the columns of their pool; rows of other pools get NULLs."""
+    same = [rows[c].eqNullSafe(groups[c]) for c in POOL]
+    return rows.join(groups, same, "left").drop(*[groups[c] for c in POOL])
 
 
 def _distance() -> F.Column:
@@ -91,10 +94,10 @@ def _distance() -> F.Column:
 
 
 def _moments(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance per group."""
+    """Mean and Cholesky factor of the covariance per pool."""
     p = range(len(FEATURES))
     x = [F.col(c) for c in FEATURES]
-    out = rows.groupBy(*GROUP).agg(
+    out = rows.groupBy(*POOL).agg(
         *[F.avg(x[i]).alias(f"m{i}") for i in p],
         *[F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in p for j in range(i + 1)])
     for i in p:
@@ -107,21 +110,25 @@ def _moments(rows: DataFrame) -> DataFrame:
 
 
 def robust_groups(statistics: DataFrame, folder: str) -> DataFrame:
-    """Centre, Cholesky factor and median distance of each group's usual texts.
+    """Centre, Cholesky factor and median distance of the usual texts of each pool that judges texts.
 
     A minimum-covariance-determinant search: it starts from the texts nearest to
-    the group's medians, then repeats the concentration step, which keeps the
+    the pool's medians, then repeats the concentration step, which keeps the
     share ``SUPPORT`` of texts nearest to the current estimate and estimates again.
     ``statistics`` should read a stored table, as it is scanned once per step.
-    Each step's estimates, one row per group, are written under ``folder``.
+    Each step's estimates, one row per pool, are written under ``folder``.
     """
     spark = statistics.sparkSession
-    rows = statistics.where(F.col("n_words") >= MIN_WORDS).select(*GROUP, *FEATURES)
-    middle = rows.groupBy(*GROUP).agg(
+    pools = F.array(*[F.struct(F.lit(width).alias("width"),
+                               *[(F.col(c) if i < len(GROUP) - width else F.lit(None).cast(statistics.schema[c].dataType)).alias(c)
+                                 for i, c in enumerate(GROUP)]) for width in range(len(GROUP) + 1)])
+    rows = (statistics.where(F.col("n_words") >= MIN_WORDS).select(F.explode(pools).alias("pool"), *FEATURES)
+            .select("pool.*", *FEATURES))
+    middle = rows.groupBy(*POOL).agg(
         F.count("*").alias("texts"),
         *[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(FEATURES)],
         *[F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(f"q{i}") for i, c in enumerate(FEATURES)])
-    groups = middle.where(F.col("texts") >= MIN_GROUP)
+    groups = middle.where((F.col("texts") >= MIN_GROUP) | (F.col("width") == len(GROUP)))
     for i in range(len(FEATURES)):
         groups = groups.withColumn(f"l{i}{i}", F.greatest((F.col(f"q{i}")[1] - F.col(f"q{i}")[0]) / 1.35, F.lit(LEAST_SPREAD[FEATURES[i]])))
         for j in range(i):
@@ -130,7 +137,7 @@ def robust_groups(statistics: DataFrame, folder: str) -> DataFrame:
     for step in range(STEPS + 1):
         groups = stored_groups(spark, groups, f"{folder}/estimates-{step}")
         measured = _joined(rows, groups).where(F.col("m0").isNotNull()).withColumn("distance", _distance())
-        cuts = measured.groupBy(*GROUP).agg(F.percentile_approx(
+        cuts = measured.groupBy(*POOL).agg(F.percentile_approx(
             "distance", 0.5 if step == STEPS else SUPPORT, 1000).alias("cut"))
         cuts = stored_groups(spark, cuts, f"{folder}/cuts-{step}")
         if step < STEPS:
@@ -148,11 +155,20 @@ def stored_groups(spark: SparkSession, groups: DataFrame, path: str) -> DataFram
 def judge(statistics: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``outlier_distance`` and ``kept`` to rows with statistics.
 
-    The distance is in units of the group's median. Rows of small groups have
-    none and are judged by the fixed limits alone.
+    The narrowest pool with an estimate judges a row, and the distance is in units
+    of that pool's median.
     """
+    estimate = [c for c in groups.columns if c not in POOL]
+    rows = statistics
+    for width in range(len(GROUP) + 1):
+        keys = GROUP[:len(GROUP) - width]
+        pool = groups.where(F.col("width") == width).select(
+            *[F.col(c).alias(f"__{c}") for c in keys], F.struct(*estimate).alias(f"__pool{width}"))
+        same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys] or F.lit(True)
+        rows = rows.join(pool, same, "left").drop(*[f"__{c}" for c in keys])
+    found = [f"__pool{width}" for width in range(len(GROUP) + 1)]
     far = _distance() / F.greatest("cut", F.lit(0.5))
-    return (_joined(statistics, groups).withColumn("outlier_distance", far)
+    return (rows.withColumn("__pool", F.coalesce(*found)).select(*statistics.columns, "__pool.*")
+            .withColumn("outlier_distance", far)
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("outlier_distance", F.lit(0.0)) <= MAX_DISTANCE))
-            .drop("cut", *[f"m{i}" for i in range(len(FEATURES))],
-                  *[f"l{i}{j}" for i in range(len(FEATURES)) for j in range(i + 1)]))
+            .drop(*estimate))

@@ -165,6 +165,25 @@ def test_statistics_and_outliers(docs, spark, tmp_path):
     assert {(r.n_symbols > 0, r.kept) for r in kept.collect()} == {(True, False), (False, True)}
 
 
+def judged(spark, rows, folder):
+    """(symbols in the text, kept) of made-up texts, judged by the outlier test."""
+    outliers.text_statistics(spark.createDataFrame(rows, "text string, lang string, source string")).write.parquet(f"{folder}/o")
+    stored = spark.read.parquet(f"{folder}/o")
+    return [(r.n_symbols > 0, r.kept) for r in outliers.judge(stored, outliers.robust_groups(stored, f"{folder}/g")).collect()]
+
+
+def made_up_prose(rng):
+    return " ".join("".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(120))
+
+
+def test_small_sources_and_languages_are_judged(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = [(made_up_prose(rng), "en", f"site {i % 40}") for i in range(200)] + [(made_up_prose(rng), "is", None) for _ in range(10)]
+    rows = [(t.replace(" ", "$$ ") if i % 9 == 0 else t, lang, source) for i, (t, lang, source) in enumerate(rows)]
+    got = judged(spark, rows, tmp_path)
+    assert len(got) == len(rows) and set(got) == {(True, False), (False, True)}
+
+
 def test_pairwise_scores_hold_out_of_sample(spark):
     rng = random.Random(2)
     text = lambda good: " ".join(("word" if good else "WORD!!") + str(rng.randint(0, 99)) for _ in range(rng.randint(5, 80)))
