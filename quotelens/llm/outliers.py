@@ -2,7 +2,7 @@
 
 Each text gives a vector of transformed statistics. The centre and spread of a
 group's usual texts come from minimum-covariance-determinant estimates, which a
-minority of junk cannot shift, and texts far away in Mahalanobis distance are
+minority of junk cannot take over, and texts far away in Mahalanobis distance are
 rejected. Sources with few texts are judged by the estimate of their language, and
 small languages by that of all texts. Everything runs as Spark SQL expressions.
 """
@@ -17,8 +17,11 @@ SPACES = "\x20\t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Share of a group's texts whose covariance determinant is minimised, and the concentration steps.
-SUPPORT = 0.75
+SUPPORT = 0.5
 STEPS = 3
+# Texts up to this multiple of the median squared distance count in the final estimate: the 97.5 percent
+# point of a chi-square distribution with one degree of freedom per feature, over its median.
+REWEIGHTED = 11.143 / 3.357
 # Groups with fewer texts have no estimate of their own; a wider one judges them.
 MIN_GROUP = 100
 # Squared robust distance over its median above which a text is rejected.
@@ -113,8 +116,9 @@ def robust_groups(statistics: DataFrame, folder: str) -> DataFrame:
     """Centre, Cholesky factor and median distance of the usual texts of each pool that judges texts.
 
     A minimum-covariance-determinant search: it starts from the texts nearest to
-    the pool's medians, then repeats the concentration step, which keeps the
-    share ``SUPPORT`` of texts nearest to the current estimate and estimates again.
+    the middle of each feature's shortest half, then repeats the concentration step,
+    which keeps the share ``SUPPORT`` of texts nearest to the current estimate and
+    estimates again. The last estimate covers all texts that are near by the one before.
     ``statistics`` should read a stored table, as it is scanned once per step.
     Each step's estimates, one row per pool, are written under ``folder``.
     """
@@ -126,22 +130,24 @@ def robust_groups(statistics: DataFrame, folder: str) -> DataFrame:
             .select("pool.*", *FEATURES))
     middle = rows.groupBy(*POOL).agg(
         F.count("*").alias("texts"),
-        *[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(FEATURES)],
-        *[F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(f"q{i}") for i, c in enumerate(FEATURES)])
+        *[F.percentile_approx(c, F.array(*[F.lit(k / 20) for k in range(21)]), 1000).alias(f"q{i}") for i, c in enumerate(FEATURES)])
     groups = middle.where((F.col("texts") >= MIN_GROUP) | (F.col("width") == len(GROUP)))
-    for i in range(len(FEATURES)):
-        groups = groups.withColumn(f"l{i}{i}", F.greatest((F.col(f"q{i}")[1] - F.col(f"q{i}")[0]) / 1.35, F.lit(LEAST_SPREAD[FEATURES[i]])))
+    for i, name in enumerate(FEATURES):
+        half = F.expr(f"array_min(transform(sequence(0, 10), k -> struct(q{i}[k + 10] - q{i}[k] AS length, (q{i}[k + 10] + q{i}[k]) / 2 AS middle)))")
+        groups = (groups.withColumn(f"q{i}", half).withColumn(f"m{i}", F.col(f"q{i}.middle"))
+                  .withColumn(f"l{i}{i}", F.greatest(F.col(f"q{i}.length") / 1.35, F.lit(LEAST_SPREAD[name]))))
         for j in range(i):
             groups = groups.withColumn(f"l{i}{j}", F.lit(0.0))
     groups = groups.drop("texts", *[f"q{i}" for i in range(len(FEATURES))])
-    for step in range(STEPS + 1):
+    for step in range(STEPS + 2):
         groups = stored_groups(spark, groups, f"{folder}/estimates-{step}")
         measured = _joined(rows, groups).where(F.col("m0").isNotNull()).withColumn("distance", _distance())
         cuts = measured.groupBy(*POOL).agg(F.percentile_approx(
-            "distance", 0.5 if step == STEPS else SUPPORT, 1000).alias("cut"))
+            "distance", SUPPORT if step < STEPS else 0.5, 1000).alias("cut"))
         cuts = stored_groups(spark, cuts, f"{folder}/cuts-{step}")
-        if step < STEPS:
-            groups = _moments(_joined(measured, cuts).where(F.col("distance") <= F.col("cut")))
+        if step <= STEPS:
+            near = F.col("cut") * (REWEIGHTED if step == STEPS else 1.0)
+            groups = _moments(_joined(measured, cuts).where(F.col("distance") <= near))
     return stored_groups(spark, _joined(groups, cuts), f"{folder}/groups")
 
 

@@ -184,6 +184,13 @@ def test_small_sources_and_languages_are_judged(spark, tmp_path):
     assert len(got) == len(rows) and set(got) == {(True, False), (False, True)}
 
 
+def test_a_source_with_forty_percent_junk(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = [(made_up_prose(rng), "en", "site") for _ in range(200)]
+    rows = [(t.replace(" ", "$$ ") if i % 5 < 2 else t, lang, source) for i, (t, lang, source) in enumerate(rows)]
+    assert set(judged(spark, rows, tmp_path)) == {(True, False), (False, True)}
+
+
 def test_pairwise_scores_hold_out_of_sample(spark):
     rng = random.Random(2)
     text = lambda good: " ".join(("word" if good else "WORD!!") + str(rng.randint(0, 99)) for _ in range(rng.randint(5, 80)))
