@@ -1,9 +1,9 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines (one per block element). The text lengths of the
-lines are summed over a sliding window of lines; text starts where the sum
-surges and ends where it dives to nothing again, and all lines between the two
-points are kept. Menus, forms, adverts and the like count as lines without text.
+lines are summed over a sliding window of lines. The lines between two points
+where the sum dives to nothing are a block, and every block in which the sum
+surges is kept whole, with its short first and last lines. Menus, forms, adverts and the like count as lines without text.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 WINDOW_LINES = 3
+# A window with this much text is a surge; on pages of shorter lines, one with as much as their average line.
 SURGE_CHARS = 120
 
 # Elements whose content is never text of the page.
@@ -27,9 +28,11 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
                    "table tbody td tfoot th thead tr ul".split())
 CHROME = frozenset("aside button dialog footer form menu nav".split())
 VOID = frozenset("area br col embed hr img input link meta source wbr".split())
-CHROME_NAMES = re.compile(r"(?i)(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|"
-                          r"comments?|replies|disqus|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|sidebar|"
-                          r"menu|navigation|navbar|nav|breadcrumbs?|footer|share|social|related|widget)(?![a-z])")
+# Whole names only: "has-sidebar" marks a wrapper of the text, not a sidebar.
+CHROME_NAMES = re.compile(r"(?i)(?<![\w-])(?:class|id|role)\s*=\s*(?:\"(?:[^\"]*\s)?|'(?:[^']*\s)?)?(?:ads?|advert\w*|sponsor\w*|"
+                          r"promo\w*|banner|comments?|replies|disqus|cookies?|consent|notices?|alert|popup|modal|newsletter|"
+                          r"subscribe|sidebar|menu|navigation|navbar|nav|breadcrumbs?|footer|share|social|related|widget)"
+                          r"(?=[\s\"'/]|\Z)")
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
@@ -86,25 +89,24 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """Lines between surge and dive points, joined by line feeds; "" for empty pages.
+    """Lines of the blocks with a surge, joined by line feeds; "" for empty pages.
 
-    Where a page marks its article, the article's bounds are the surge and dive points.
+    Where a page marks its article, its lines are the text.
     """
     lines = page_lines(page or "")
     if any(inside for _, _, inside in lines):
         return "\n".join(text for text, _, inside in lines if inside)
     lengths = [n for _, n, _ in lines]
-    kept = [False] * len(lines)
-    i = 0
-    while i < len(lines):
-        if lengths[i] and sum(lengths[i:i + window]) >= surge:
-            end = i
-            while end < len(lines) and sum(lengths[end:end + window]) > 0:
-                end += 1
-            kept[i:end] = [n > 0 for n in lengths[i:end]]
-            i = end
-        i += 1
-    return "\n".join(text for (text, _, _), keep in zip(lines, kept) if keep)
+    sums = [sum(lengths[i:i + window]) for i in range(len(lines))]
+    surge = min(surge, sum(lengths) / max(1, sum(n > 0 for n in lengths)))
+    kept: list[str] = []
+    start = 0
+    for end in range(len(lines) + 1):
+        if end == len(lines) or not sums[end]:
+            if max(sums[start:end], default=0) >= surge:
+                kept += [text for text, n, _ in lines[start:end] if n]
+            start = end + 1
+    return "\n".join(kept)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

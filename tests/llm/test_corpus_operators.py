@@ -129,6 +129,17 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_short_lines_and_wrappers_stay_in_the_main_text():
+    links = "<p><a>One link</a></p>" * 4
+    assert html_text.main_text(f"{links}<div><h1>Closed</h1><p>Back on Monday.</p></div>") == "Closed\nBack on Monday."
+    body = "Long sentence about the topic of the page. " * 5
+    page = f"{links}<h1>Title</h1><p>First.</p><p>Second.</p><p>Third.</p><p>{body}</p>{links}<p>v1.2</p>"
+    whole = "\n".join(["Title", "First.", "Second.", "Third.", body.strip()])
+    assert html_text.main_text(page) == whole
+    for name in ("content has-sidebar", "layout no-sidebar"):
+        assert html_text.main_text(f'<div class="{name}">{page}<div class="left sidebar">{body}</div></div>') == whole
+
+
 def test_pieces_give_the_text_back_and_the_best_score(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert docs.count() == pieces.encode_texts(docs, path).where("restored").count()
