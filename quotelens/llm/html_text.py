@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 WINDOW_LINES = 3
 # A window with this much text is a surge; on pages of shorter lines, one with as much as their average line.
 SURGE_CHARS = 120
+# Lines that the page marks as its article or main part count this many times.
+ARTICLE_WEIGHT = 3
 
 # Elements whose content is never text of the page.
 DROPPED = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|textarea|select)\b"
@@ -35,10 +37,10 @@ CHROME_NAMES = re.compile(r"(?i)(?<![\w-])(?:class|id|role)\s*=\s*(?:\"(?:[^\"]*
                           r"(?=[\s\"'/]|\Z)")
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """(text, counted length, inside an article) per block of a page in page order."""
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """(text, counted length) per block of a page in page order."""
     page = DROPPED.sub(" ", page)
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
     linked = 0
     skipped, depth, article, in_link = "", 0, 0, False
@@ -47,7 +49,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, 0 if linked * 2 > len(text) and not article else len(text), article > 0))
+            lines.append((text, len(text) * ARTICLE_WEIGHT if article else 0 if linked * 2 > len(text) else len(text)))
         parts.clear()
         linked = 0
 
@@ -89,22 +91,18 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    """Lines of the blocks with a surge, joined by line feeds; "" for empty pages.
-
-    Where a page marks its article, its lines are the text.
-    """
+    """Lines of the blocks with a surge, joined by line feeds; "" for empty pages."""
     lines = page_lines(page or "")
-    if any(inside for _, _, inside in lines):
-        return "\n".join(text for text, _, inside in lines if inside)
-    lengths = [n for _, n, _ in lines]
+    lengths = [n for _, n in lines]
     sums = [sum(lengths[i:i + window]) for i in range(len(lines))]
-    surge = min(surge, sum(lengths) / max(1, sum(n > 0 for n in lengths)))
+    filled = [len(text) for text, n in lines if n]
+    surge = min(surge, sum(filled) / max(1, len(filled)))
     kept: list[str] = []
     start = 0
     for end in range(len(lines) + 1):
         if end == len(lines) or not sums[end]:
             if max(sums[start:end], default=0) >= surge:
-                kept += [text for text, n, _ in lines[start:end] if n]
+                kept += [text for text, n in lines[start:end] if n]
             start = end + 1
     return "\n".join(kept)
 

@@ -140,6 +140,14 @@ def test_short_lines_and_wrappers_stay_in_the_main_text():
         assert html_text.main_text(f'<div class="{name}">{page}<div class="left sidebar">{body}</div></div>') == whole
 
 
+def test_text_beside_a_teaser_article_is_found():
+    links = "<p><a>One link</a></p>" * 4
+    body = "Long sentence about the topic of the page. " * 5
+    teaser = "<article><h2>Other story</h2></article>"
+    for page in (f"{teaser}{links}<div><p>{body}</p><p>End.</p></div>", f"<div><p>{body}</p><p>End.</p></div>{links}{teaser}"):
+        assert html_text.main_text(page) == f"{body.strip()}\nEnd."
+
+
 def test_pieces_give_the_text_back_and_the_best_score(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert docs.count() == pieces.encode_texts(docs, path).where("restored").count()
