@@ -27,8 +27,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = hyperminhash.near_duplicates(docs, "doc_id", "text", new_run_folder(spark, "near-duplicates"))
+    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    found = hyperminhash.near_duplicates(docs, "doc_id", "text", new_run_folder(spark, "near-duplicates"),
+                                         percent=80, shingle_words=5)
     return docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -32,21 +32,22 @@ BAND_REGISTERS = 5
 BANDS = (1 << BUCKET_BITS) // BAND_REGISTERS
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[list(SPACES)] = False
-STEPS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+STEPS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text of a block."""
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Sorted distinct hashes of the shingles of ``length`` words of each text of a block."""
+    steps = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
     starts, ends, first = word_bounds(data, offsets, NOT_SPACE)
     words = word_hashes(data, starts, ends, LOWER)
-    padded = np.append(words, np.zeros(SHINGLE_WORDS, np.uint64))
-    shingles = mix(sum(padded[i:len(words) + i] * step for i, step in enumerate(STEPS)))
+    padded = np.append(words, np.zeros(length, np.uint64))
+    shingles = mix(sum(padded[i:len(words) + i] * step for i, step in enumerate(steps)))
     sets = []
     for a, b in zip(first[:-1], first[1:]):
-        if b - a >= SHINGLE_WORDS:
-            sets.append(np.unique(shingles[a:b - SHINGLE_WORDS + 1]))
+        if b - a >= length:
+            sets.append(np.unique(shingles[a:b - length + 1]))
         else:  # the whole sequence of a shorter text
-            short = sum((words[a + i] * STEPS[i] for i in range(b - a)), np.uint64(b - a))
+            short = sum((words[a + i] * steps[i] for i in range(b - a)), np.uint64(b - a))
             sets.append(mix(np.array([short] if b > a else [], np.uint64)))
     return sets
 
@@ -82,25 +83,29 @@ def set_key(shingles: np.ndarray) -> bytes | None:
     return mix(np.array([shingles.sum(), mix(shingles + STEPS[1]).sum()], np.uint64)).tobytes() if len(shingles) else None
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, offsets in text_blocks(batch, "text"):
-            sets = shingle_sets(data, offsets)
-            sketches = [registers(s) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.binary()),
-                 pa.array([band_keys(r).view(np.int64) for r in sketches], pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set", "bands"])
-
-
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, data, offsets in text_blocks(batch, "text"):
-            sets = shingle_sets(data, offsets)
-            yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.binary()),
-                                              pa.array([registers(s).tobytes() for s in sets], pa.binary()),
-                                              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                             ["set", "sketch", "shingles"])
+def _sketch(length: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_blocks(batch, "text"):
+                sets = shingle_sets(data, offsets, length)
+                sketches = [registers(s) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.binary()),
+                     pa.array([band_keys(r).view(np.int64) for r in sketches], pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "set", "bands"])
+    return sketch
+
+
+def _shingles(length: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_blocks(batch, "text"):
+                sets = shingle_sets(data, offsets, length)
+                yield pa.RecordBatch.from_arrays([pa.array(map(set_key, sets), pa.binary()),
+                                                  pa.array([registers(s).tobytes() for s in sets], pa.binary()),
+                                                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                                                 ["set", "sketch", "shingles"])
+    return shingles
 
 
 def estimated_jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,11 +160,12 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
 SEGMENTS = 64
 
 
-def near_duplicates(docs: DataFrame, id_column: str, text_column: str, folder: str, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str, text_column: str, folder: str, percent: int = 85,
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(id, n_shingles, component_id, kept) per document; linked documents share a component.
 
-    Two documents are linked if their common shingles are at least ``percent``
-    percent of all their shingles. The component id is the smallest document id in
+    Two documents are linked if their common shingles of ``shingle_words`` words are
+    at least ``percent`` percent of all their shingles. The component id is the smallest document id in
     the component, and that document is kept. Texts without words are linked with
     nothing. NULL texts have no words. Documents without an id
     are linked only by equal sets, and name no component that has other ids.
@@ -174,14 +180,14 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, folder: s
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     sketches = stored(source.mapInArrow(
-        _sketch, f"id {id_type}, n_shingles long, set binary, bands array<long>"), "sketches")
+        _sketch(shingle_words), f"id {id_type}, n_shingles long, set binary, bands array<long>"), "sketches")
     # Equal sets are one node from here on; bands of a set are the same in all its copies.
     bands = (sketches.where("set is not null").select("set", F.explode("bands").alias("band"))
              .groupBy("band").agg(F.min("set").alias("one"), F.max("set").alias("other")).where("one < other"))
     candidates = (sketches.where("set is not null").select("set", "id", F.explode("bands").alias("band"))
                   .join(bands.select("band"), "band").groupBy("set").agg(F.min("id").alias("id")))
     sets = stored(source.join(candidates.select("id").distinct(), "id").select("text").mapInArrow(
-        _shingles, "set binary, sketch binary, shingles array<long>").where("set is not null").dropDuplicates(["set"]), "sets")
+        _shingles(shingle_words), "set binary, sketch binary, shingles array<long>").where("set is not null").dropDuplicates(["set"]), "sets")
 
     # A shingle of one candidate alone is in no common part, and a link needs most shingles in common.
     single = sets.select("set", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quotelens.llm import (byte_repeats, contamination, html_text, hyperminhash, outliers, pairwise_quality, pieces, secrets,
                            warc, word_factors)
 
@@ -78,6 +79,24 @@ def test_near_duplicates(docs, tmp_path):
         assert (got[i].n_shingles, got[i].component_id) == (len(s), min(linked, default=i))
 
 
+def test_bands_find_pairs_at_four_fifths():
+    rng = np.random.default_rng(6)
+    keys = lambda hashes: hyperminhash.band_keys(hyperminhash.registers(np.sort(hashes)))
+    for part in (1, 3, 10, 100):
+        for _ in range(200):
+            hashes = rng.integers(0, 2**64, 10 * part, np.uint64)
+            assert np.intersect1d(keys(hashes[part:]), keys(hashes[:-part])).size
+
+
+def test_copies_with_an_added_passage_are_dropped(spark, tmp_path):
+    words = [f"w{i}" for i in range(1000)]
+    texts = [words[:300], words[:366], words[500:800]]  # the second shares 296 of 362 five-word shingles
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "d")), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_chains_join_one_component(spark, tmp_path):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = dict(hyperminhash.connected_components(links, str(tmp_path / "c")).collect())
