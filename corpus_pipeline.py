@@ -27,10 +27,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    found = hyperminhash.near_duplicates(docs, "doc_id", "text", new_run_folder(spark, "near-duplicates"),
+    """Keep one row, with the smallest id, of each group that shares four fifths of its five-word shingles.
+
+    Ids may repeat or be NULL, so a row's place in its stored file, which ``docs`` must read, is part of its key.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = docs.select("*", key.alias("__row"))
+    found = hyperminhash.near_duplicates(rows, "__row", "text", new_run_folder(spark, "near-duplicates"),
                                          percent=80, shingle_words=5)
-    return docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(found.where("not kept and n_shingles > 0").select("__row"), "__row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -97,6 +97,14 @@ def test_copies_with_an_added_passage_are_dropped(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, None), (None, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "d"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "d")), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (2, c), (3, d), (None, None), (None, "")], key=str)
+
+
 def test_chains_join_one_component(spark, tmp_path):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = dict(hyperminhash.connected_components(links, str(tmp_path / "c")).collect())
