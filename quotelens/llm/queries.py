@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm import (byte_repeats, contamination, html_text, hyperminhash, outliers, pairwise_quality, pieces,
-                           secrets, warc, word_factors)
+from quotelens.llm import (byte_repeats, contamination, html_text, hyperminhash, license_scan, outliers, pairwise_quality,
+                           pieces, secrets, warc, whitening, word_factors)
 from quotelens.session import new_run_folder
 
 
@@ -108,3 +108,21 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.judge(statistics, outliers.robust_groups(statistics, run)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "outlier_distance")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names: places of the plain phrases, and the labels of all detections."""
+    found = license_scan.find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    labels = lambda *spans: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{s}.label") for s in spans]))), ",")
+    starts = F.col("phrases.start")
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+                        labels("phrases").alias("base_labels"), labels("phrases", "licenses").alias("labels"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the main components of all distinct ones, one row per component from 1."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = whitening.whiten(rows, "embedding", new_run_folder(spark, "whitening"))
+    return found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
