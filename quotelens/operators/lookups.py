@@ -6,15 +6,15 @@ Dictionaries are versioned lookup tables: a version has a name, a country (or
 titles, the first cell being the row key.
 
 Dictionaries have a fixed size, so every lookup here reduces them to a small
-table first and broadcasts it.  Where a quote needs exactly one version, the
-versions are cut into disjoint half-open spans that each name one winner, so
-the fact side is matched by one broadcast range join and never shuffled or
-re-aggregated per quote.
+table first and broadcasts it.  Where a quote needs exactly one version, that
+table has one row per unit with the validity intervals of all dictionaries a
+report reads, and an expression picks the version.  So one broadcast join on the
+unit serves all of them, and the fact side is never shuffled or re-aggregated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,25 +62,16 @@ def versions_named(dictionaries: DataFrame, name: str | Column) -> DataFrame:
     return dictionaries.where(cond)
 
 
-def keyed_row(dictionaries: DataFrame, rows: DataFrame, row_key: str | Column) -> DataFrame:
+def keyed_row(dictionaries: DataFrame, rows: DataFrame, row_key: str) -> DataFrame:
     """Each version with the cells of its row whose key is ``row_key``.
 
     The lowest code wins when several rows share the key; a version without
     such a row keeps NULL cells.  Columns: every version column plus ``cells``.
-    ``row_key`` may be a column of ``dictionaries`` (e.g. computed per version).
     """
-    key = F.lit(row_key) if isinstance(row_key, str) else row_key
-    wanted = dictionaries.withColumn("_row_key", key)
-    matched = (rows.select("unit", "dict_id", "code", "cells",
-                           F.try_element_at("cells", F.lit(1)).alias("_key"))
-               .join(dimension(wanted.select("unit", "dict_id", "_row_key")),
-                     ["unit", "dict_id"])
-               .where(F.col("_key") == F.col("_row_key"))
-               .groupBy("unit", "dict_id")
-               .agg(F.min(F.struct("code", "cells")).alias("_row")))
-    return (wanted.join(matched, ["unit", "dict_id"], "left")
-            .withColumn("cells", F.col("_row.cells"))
-            .drop("_row", "_row_key"))
+    found = (rows.where(F.try_element_at("cells", F.lit(1)) == F.lit(row_key)).groupBy("unit", "dict_id")
+             .agg(F.min(F.struct("code", "cells")).alias("_row")))
+    return (dictionaries.join(dimension(found), ["unit", "dict_id"], "left")
+            .withColumn("cells", F.col("_row.cells")).drop("_row"))
 
 
 def cell_under(titles: Column, cells: Column, title: Column) -> Column:
@@ -143,54 +134,40 @@ def one_rate_per_instant(dictionaries: DataFrame, name: str = RATE_DICTIONARY) -
     return winner_spans(versions, ["unit"], [F.col("valid_from"), F.col("dict_id")])
 
 
-def _in_span(at: Column, span_from: Column, span_to: Column) -> Column:
-    return (span_from <= at) & (span_to.isNull() | (at < span_to))
-
+# ---------------------------------------------------------------------------
+# One version per row
+# ---------------------------------------------------------------------------
 
-def preferred_version_spans(dictionaries: DataFrame, name: str | Column) -> tuple[DataFrame, DataFrame]:
-    """Spans choosing one version per instant, preferring a country over 'ALL'.
+def attach_versions(df: DataFrame, dictionaries: DataFrame, names: Mapping[str, str | Column],
+                    at: str = "created_at", country: str = "country_code") -> DataFrame:
+    """Add one column per entry of ``names``: the version of that dictionary valid for each row of ``df``.
 
-    Returns ``(by_country, all_only)``: spans keyed by (unit, country) over the
-    versions of that country or 'ALL', and spans keyed by unit over 'ALL'
-    versions only, for quotes whose country has no version of its own.
-    Ties go to the latest ``valid_from``, then the highest ``dict_id``.
+    A name may be a condition on ``dictionaries``, for units that read differently named
+    ones.  Same unit, valid at ``at``; the row's country beats 'ALL', then the latest start,
+    then the highest id.  All names share one broadcast join on the unit.
     """
-    versions = versions_named(dictionaries, name) if isinstance(name, str) else dictionaries.where(name)
-    countries = (versions.where(F.col("country_code") != F.lit("ALL"))
-                 .select("unit", F.col("country_code").alias("country")).distinct())
-    candidates = (countries.join(versions, "unit")
-                  .where((F.col("country_code") == F.col("country"))
-                         | (F.col("country_code") == F.lit("ALL"))))
-    by_country = winner_spans(
-        candidates, ["unit", "country"],
-        [(F.col("country_code") == F.col("country")), F.col("valid_from"), F.col("dict_id")])
-    all_only = winner_spans(versions.where(F.col("country_code") == F.lit("ALL")), ["unit"],
-                            [F.col("valid_from"), F.col("dict_id")])
-    return by_country, all_only
+    version = F.struct("valid_from", "dict_id", "country_code", "valid_to")
+    named = {out: F.col("name") == F.lit(name) if isinstance(name, str) else name for out, name in names.items()}
+    intervals = dictionaries.groupBy(F.col("unit").alias("_vu")).agg(
+        *[F.collect_list(F.when(condition, version)).alias(f"_v_{out}") for out, condition in named.items()])
+
+    def preferred(versions: Column) -> Column:
+        own = lambda v: F.coalesce(v["country_code"] == F.col(country), F.lit(False))
+        valid = F.filter(versions, lambda v: (own(v) | (v["country_code"] == F.lit("ALL")))
+                         & _valid_at(F.col(at), v["valid_from"], v["valid_to"]))
+        return F.array_max(F.transform(valid, lambda v: F.struct(
+            own(v).alias("own"), v["valid_from"].alias("start"), v["dict_id"].alias("id"))))["id"]
+
+    return (df.join(dimension(intervals), F.col("unit") == F.col("_vu"), "left")
+            .withColumns({out: preferred(F.col(f"_v_{out}")) for out in names})
+            .drop("_vu", *[f"_v_{out}" for out in names]))
 
 
 def attach_preferred_version(df: DataFrame, dictionaries: DataFrame, name: str | Column,
                              at: str = "created_at", country: str = "country_code",
                              out: str = "dict_id") -> DataFrame:
-    """Add ``out``: the one version of ``name`` valid for each row of ``df``.
-
-    ``name`` may be a condition on ``dictionaries``, for units that read differently
-    named ones.  Same unit, valid at ``at``; the row's country beats 'ALL', then the latest
-    start, then the highest id.  Two broadcast range joins; ``df`` keeps its
-    partitioning and row count.
-    """
-    by_country, all_only = preferred_version_spans(dictionaries, name)
-    c = by_country.select(F.col("unit").alias("_cu"), F.col("country").alias("_cc"),
-                          F.col("span_from").alias("_cf"), F.col("span_to").alias("_ct"),
-                          F.col("dict_id").alias("_cid"))
-    a = all_only.select(F.col("unit").alias("_au"), F.col("span_from").alias("_af"),
-                        F.col("span_to").alias("_at"), F.col("dict_id").alias("_aid"))
-    joined = (df.join(dimension(c), (F.col("unit") == F.col("_cu")) & (F.col(country) == F.col("_cc"))
-                      & _in_span(F.col(at), F.col("_cf"), F.col("_ct")), "left")
-              .join(dimension(a), (F.col("unit") == F.col("_au"))
-                    & _in_span(F.col(at), F.col("_af"), F.col("_at")), "left"))
-    return (joined.withColumn(out, F.coalesce(F.col("_cid"), F.col("_aid")))
-            .drop("_cu", "_cc", "_cf", "_ct", "_cid", "_au", "_af", "_at", "_aid"))
+    """Add ``out``: the one version of ``name`` valid for each row; see ``attach_versions``."""
+    return attach_versions(df, dictionaries, {out: name}, at, country)
 
 
 # ---------------------------------------------------------------------------
@@ -236,33 +213,26 @@ def fx_rate_as_of(quotes: DataFrame, dictionaries: DataFrame, rows: DataFrame,
     row keyed ``target`` (lowest code), the column titled with the quote's
     unit: rate = 1 / cell.  No version or row gives NULL; a NULL cell or no
     column gives 0; a zero or malformed cell gives NULL.
+
+    The few rate versions of a unit are one row of a broadcast table.
     """
-    rate_versions = dictionaries.where(F.col("name") == F.lit(RATE_DICTIONARY))
-    if rate_unit is not None:
-        rate_versions = rate_versions.where(F.col("unit") == F.lit(rate_unit))
-    spans = one_rate_per_instant(rate_versions)
-    table = (keyed_row(rate_versions.select("unit", "dict_id", "titles"), rows, target)
-             .select(F.col("unit").alias("_ru"), F.col("dict_id").alias("_rid"),
-                     F.col("titles").alias("_rtitles"), F.col("cells").alias("_rcells")))
-    s = spans.select(F.col("unit").alias("_su"), F.col("span_from").alias("_sf"),
-                     F.col("span_to").alias("_st"), F.col("dict_id").alias("_sid"))
-    in_span = _in_span(F.col(at), F.col("_sf"), F.col("_st"))
-    if rate_unit is None:
-        in_span = (F.col("unit") == F.col("_su")) & in_span
-    # The span table has a handful of rows per unit: a broadcast range join
-    # (nested-loop over the broadcast rows when every quote reads one unit).
-    joined = (quotes.join(dimension(s), in_span, "left")
-              .join(dimension(table), (F.col("_su") == F.col("_ru")) & (F.col("_sid") == F.col("_rid")), "left"))
-    pos = F.array_position(F.col("_rtitles"), F.col("unit"))
-    cell = F.when(pos > 0, F.try_element_at(F.col("_rcells"), pos.cast("int")))
+    versions = keyed_row(versions_named(dictionaries, RATE_DICTIONARY), rows, target)
+    table = versions.groupBy(F.col("unit").alias("_ru")).agg(
+        F.collect_list(F.struct("valid_from", "dict_id", "valid_to", "titles", "cells")).alias("_rates"))
+    key = F.col("unit") if rate_unit is None else F.lit(rate_unit)
+    joined = quotes.withColumn("_rate_unit", key).join(dimension(table), F.col("_rate_unit") == F.col("_ru"), "left")
+    valid = F.filter("_rates", lambda v: _valid_at(F.col(at), v["valid_from"], v["valid_to"]))
+    joined = joined.withColumn("_rate", F.array_max(valid))
+    titles, cells = F.col("_rate.titles"), F.col("_rate.cells")
+    pos = F.array_position(titles, F.col("unit"))
+    cell = F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))
     number = plain_number(cell)
-    rate = (F.when(F.col("_rcells").isNull(), F.lit(None).cast("double"))
+    rate = (F.when(cells.isNull(), F.lit(None).cast("double"))
             .when(pos == 0, F.lit(0.0))
             .when(cell.isNull(), F.lit(0.0))
             .when(number.isNotNull() & (number != 0), F.lit(1.0) / number)
             .otherwise(F.lit(None).cast("double")))
-    return (joined.withColumn(out, rate)
-            .drop("_su", "_sf", "_st", "_sid", "_ru", "_rid", "_rtitles", "_rcells"))
+    return joined.withColumn(out, rate).drop("_rate_unit", "_ru", "_rates", "_rate")
 
 
 def dictionary_lookup(quotes: DataFrame, dictionaries: DataFrame, rows: DataFrame,

@@ -241,9 +241,8 @@ def render_value_job(spark, model_dir):
     dictionaries, rows = m.all_units("dictionaries"), m.all_units("dictionary_rows")
     quotes = lk.fx_rate_as_of(m.quotes.select("unit", "quote_id", "created_at", "country_code"),
                               dictionaries, rows, TARGET_CURRENCY, rate_unit=src.HOME_UNIT)
-    facts = (m.item_attributes
-             .join(m.quote_items.select("unit", "item_id", "quote_id"), ["unit", "item_id"], "inner")
-             .join(quotes, ["unit", "quote_id"], "inner"))
+    items = m.quote_items.select("unit", "item_id", "quote_id").join(quotes, ["unit", "quote_id"], "inner")
+    facts = m.item_attributes.join(items, ["unit", "item_id"], "inner")
     decoded = rep.decoded_attributes(facts, dictionaries, rows)
     return decoded.select("unit", "attr_id", "dict_id", rep.render_value(decoded, F.col("rate")).alias("value"))
 
@@ -424,15 +423,12 @@ def lob_pivot_job(spark, model_dir):
 
 def collapse_quote_job(spark, model_dir, mode: str = "as_written"):
     m = _model(spark, model_dir)
-    products = m.all_units("products")
-    lobs = attr.lob_revenue(m.quote_items, m.item_attributes, products)
-    n = lobs.groupBy("unit", "quote_id").agg(F.count(F.lit(1)).alias("n_lobs"))
-    net = attr.quote_measures(m.quote_items, m.item_attributes, products,
-                              {"network_capex": attr.NETWORK_CAPEX_CODES}).select(
-        "unit", "quote_id", "network_capex")
-    value = F.col("network_capex") * F.col("n_lobs") if mode == "as_written" else F.col("network_capex")
-    return (n.join(net, ["unit", "quote_id"], "left")
-            .select("unit", "quote_id", "n_lobs", value.alias("matrix_network_capex")))
+    measures = attr.quote_measures_by_lob(m.quote_items, m.item_attributes, m.all_units("products"),
+                                          {"network_capex": attr.NETWORK_CAPEX_CODES})
+    n_lobs = F.size("lob_vals").cast("long")
+    value = F.col("network_capex") * n_lobs if mode == "as_written" else F.col("network_capex")
+    return (measures.where(n_lobs > 0).join(m.quotes.select("unit", "quote_id"), ["unit", "quote_id"], "left_semi")
+            .select("unit", "quote_id", n_lobs.alias("n_lobs"), value.alias("matrix_network_capex")))
 
 
 def attribute_pivot_job(spark, model_dir):
@@ -453,9 +449,9 @@ def order_summary_job(spark, model_dir):
 
 def order_detail_job(spark, model_dir):
     m = _model(spark, model_dir)
-    rows = (m.item_attributes.select("unit", "attr_id", "item_id", "attr_code")
-            .join(m.quote_items.select("unit", "item_id", "quote_id"), ["unit", "item_id"])
-            .join(m.quotes.select("unit", "quote_id", "family_no", "version"), ["unit", "quote_id"]))
+    items = (m.quote_items.select("unit", "item_id", "quote_id")
+             .join(m.quotes.select("unit", "quote_id", "family_no", "version"), ["unit", "quote_id"]))
+    rows = m.item_attributes.select("unit", "attr_id", "item_id", "attr_code").join(items, ["unit", "item_id"])
     rows = attr.attribute_layout(rows, flt.DETAIL_LAYOUT)
     order = [F.col(c).asc() for c in ("family_no", "version", "item_id", "rank", "attr_code", "unit", "attr_id")]
     return sequence_number(rows, order).select("seq", "unit", "attr_id", "family_no", "version", "item_id",
@@ -465,10 +461,9 @@ def order_detail_job(spark, model_dir):
 def order_pricelist_job(spark, model_dir):
     m = _model(spark, model_dir)
     items = attr.with_own_product(m.quote_items, m.all_units("products"), "inner", ("product_code",))
-    items = flt.product_filter(items, pricelist=True)
-    rows = (m.item_attributes.select("unit", "attr_id", "item_id", "attr_code")
-            .join(items.select("unit", "item_id", "quote_id"), ["unit", "item_id"])
-            .join(m.quotes.select("unit", "quote_id", "family_no", "version"), ["unit", "quote_id"]))
+    items = (flt.product_filter(items, pricelist=True).select("unit", "item_id", "quote_id")
+             .join(m.quotes.select("unit", "quote_id", "family_no", "version"), ["unit", "quote_id"]))
+    rows = m.item_attributes.select("unit", "attr_id", "item_id", "attr_code").join(items, ["unit", "item_id"])
     rows = attr.attribute_layout(rows, flt.PRICELIST_LAYOUT)
     order = [F.col("family_no").desc()] + [F.col(c).asc() for c in ("version", "item_id", "rank", "unit", "attr_id")]
     return sequence_number(rows, order).select("seq", "unit", "attr_id", "family_no", "version", "item_id", "rank")
@@ -568,9 +563,10 @@ def status_durations_job(spark, model_dir):
         "unit", "family_no", "version", "status_id", "seconds", "running_since")
 
 
-def report_labels_job(spark, model_dir):
+def report_labels_job(spark, model_dir, report: str = "detail"):
+    labels = {"detail": flt.DETAIL_LABELS, "pricelist": flt.PRICELIST_LABELS}[report]
     attributes = _model(spark, model_dir).item_attributes
-    return attributes.select("unit", "attr_id", "attr_code", rep.report_label(flt.DETAIL_LABELS).alias("label"))
+    return attributes.select("unit", "attr_id", "attr_code", rep.report_label(labels).alias("label"))
 
 
 def renewal_decision_writeback_job(spark, model_dir):

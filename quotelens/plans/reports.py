@@ -33,6 +33,7 @@ from quotelens.operators.attributes import (
     with_own_product,
 )
 from quotelens.operators.history import VERSION_KEY, entered_status, family_milestone, status_milestones
+from quotelens.operators.keyfilter import thin_out
 from quotelens.operators.lookups import (
     decode_code,
     dictionary_as_of,
@@ -113,6 +114,14 @@ def _filtered_quotes(model: QuoteModel, p: ReportParams) -> DataFrame:
     return q
 
 
+def _attributes_of(model: QuoteModel, items: DataFrame, p: ReportParams) -> DataFrame:
+    """The attribute table, thinned out to the items of a report that doesn't cover all quotes."""
+    limits = (p.units, p.created_from, p.created_to, p.modified_from, p.modified_to, p.family, p.customer_type,
+              p.client, p.status or None)
+    attrs = model.item_attributes
+    return attrs if all(limit is None for limit in limits) else thin_out(attrs, items.select(*ITEM_KEY), ITEM_KEY)
+
+
 def _results_filters(df: DataFrame, p: ReportParams, amounts: bool = True) -> DataFrame:
     df = flt.quote_equals(df, months=p.months)
     df = flt.status_level_filter(df, status=None, loa=p.loa)
@@ -164,7 +173,7 @@ def _finance_quotes(model: QuoteModel, p: ReportParams, discount_dash: str) -> D
     # the final joins drop the rest.
     items = model.quote_items.join(quotes.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
     products = model.all_units("products")
-    attrs = model.item_attributes
+    attrs = _attributes_of(model, items, p)
     names = ["old_mrc", "opex", "old_opex", "network_capex", "item_capex"]
     measures = quote_measures_by_lob(items, attrs, products, {k: ROLLUP_MEASURES[k] for k in names})
 
@@ -317,7 +326,8 @@ def item_detail(model: QuoteModel, p: ReportParams = ReportParams(),
     items = with_own_product(model.quote_items.where(F.col("counted") == F.lit("T")),
                              products, "inner", ("product_code",))
     items = flt.product_filter(items, p.products)
-    attrs = flt.attribute_filter(model.item_attributes, list(layout))
+    wanted = items.join(quotes.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
+    attrs = flt.attribute_filter(_attributes_of(model, wanted, p), list(layout))
     # Items meet their quote first; the attribute rows, the largest input,
     # then take part in one shuffle join on the item key.
     item_rows = items.select("unit", "item_id", "quote_id", "renewal").join(header, QUOTE_KEY, "inner")
@@ -381,7 +391,8 @@ def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
     lobs = lob_from_flags(dictionaries, rows, HOME_UNIT).select("product_code", "lob")
     items = items.join(dimension(lobs), "product_code", "inner")
     items = items.where(flt.lob_filter_expr(F.col("lob"), p.lobs))
-    attrs = flt.attribute_filter(model.item_attributes, list(layout))
+    wanted = items.join(quotes.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
+    attrs = flt.attribute_filter(_attributes_of(model, wanted, p), list(layout))
     # As in the item detail: items meet their quote before the attribute rows.
     item_rows = (items.select("unit", "item_id", "quote_id", "product_code",
                               F.col("name").alias("product_name"), "lob")
@@ -411,7 +422,8 @@ def eur_lob_revenue(model: QuoteModel, start, end, currency: str = "EUR") -> Dat
     unit's rate, for quotes created in the window."""
     quotes = flt.created_between(model.quotes, start, end).select(*QUOTE_KEY, "created_at")
     items = model.quote_items.join(quotes.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
-    lobs = lob_revenue(items, model.item_attributes, model.all_units("products"))
+    attrs = thin_out(model.item_attributes, items.select(*ITEM_KEY), ITEM_KEY)
+    lobs = lob_revenue(items, attrs, model.all_units("products"))
     rated = fx_rate_as_of(quotes, model.all_units("dictionaries"), model.all_units("dictionary_rows"),
                           currency, rate_unit=HOME_UNIT)
     return (lobs.join(rated, QUOTE_KEY, "inner")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from quotelens.operators.forecast import yearly_rates
+from quotelens.operators.forecast import contract_months, yearly_rates
 from quotelens.operators.history import status_durations
 from quotelens.operators.ordering import sequence_number
 from quotelens.plans import jobs
@@ -52,3 +52,11 @@ def test_renewal_months_are_whole_quotients(spark, model_dir):
     months = jobs.renewal_months_by_revenue_job(spark, model_dir)
     assert months.count() == months.select("unit", "quote_id").distinct().count()
     assert months.where("months < 0 or months is null").count() == 0
+
+
+def test_a_mistyped_contract_period_yields_months_one_by_one(spark):
+    items = spark.createDataFrame([(1, 2_000_000_000), (2, 0), (3, None)], "item_id int, n int")
+    assert [tuple(r) for r in contract_months(items, "n").take(3)] == [(1, 2_000_000_000, month) for month in (1, 2, 3)]
+    short = spark.createDataFrame([(1, 7), (2, 1), (3, 6)], "item_id int, n int")
+    got = sorted((r.item_id, r.month) for r in contract_months(short, "n", block=3).collect())
+    assert got == [(1, m) for m in range(1, 8)] + [(2, 1)] + [(3, m) for m in range(1, 7)]

@@ -72,13 +72,44 @@ def test_dated_version_lookup_never_shuffles_the_quotes(spark):
     quotes = read_table(spark, model_folder(), "quotes").select("unit", "quote_id", "created_at", "country_code")
     dictionaries = read_table(spark, model_folder(), "dictionaries")
     df = attach_preferred_version(quotes, dictionaries, "com_exchange_rates")
-    assert optimized(df).count("strategy=broadcast") >= 2
+    assert optimized(df).count("strategy=broadcast") == 1
     assert "SortMergeJoin" not in physical(df)
 
 
 def test_reports_scan_the_attribute_table_once(spark):
     for job in (jobs.finance_summary_job, jobs.summary_matrix_job, jobs.item_detail_job, jobs.pricelist_detail_job,
-                jobs.unit_finance_totals_job, jobs.pricelist_matrix_job):
+                jobs.unit_finance_totals_job, jobs.pricelist_matrix_job, jobs.renewal_approvals_job, jobs.quote_price_change_job,
+                jobs.quote_renewal_months_job, jobs.voice_revenue_forecast_job, jobs.collapse_quote_job, jobs.render_value_job):
         scans = [line for line in physical(job(spark, model_folder())).splitlines()
                  if "FileScan" in line and "item_attributes" in line]
         assert len(scans) == 1, job.__name__
+
+
+def test_dated_rules_scan_the_dictionaries_a_few_times(spark):
+    for job in (jobs.renewal_approvals_job, jobs.voice_revenue_forecast_job, jobs.dictionary_lookup_job):
+        scans = [line for line in physical(job(spark, model_folder())).splitlines()
+                 if "FileScan" in line and "/dictionar" in line]
+        assert 2 <= len(scans) <= 6, job.__name__
+
+
+def test_a_month_aggregates_only_its_items_attributes(spark):
+    from datetime import date
+    from quotelens.operators.attributes import ITEM_KEY, QUOTE_KEY
+    from quotelens.operators.filters import created_between
+    from quotelens.operators.keyfilter import thin_out
+    from quotelens.plans import reports
+    from quotelens.plans.params import ReportParams
+    from quotelens.sources.model import QuoteModel
+    model = QuoteModel(spark, model_folder())
+    month = dict(created_from=date(2024, 3, 1), created_to=date(2024, 3, 31))
+    quotes = created_between(model.quotes, *month.values())
+    items = model.quote_items.join(quotes, QUOTE_KEY, "left_semi")
+    own = model.item_attributes.join(items, ITEM_KEY, "left_semi").select(*model.item_attributes.columns)
+    assert 0 < own.count() < model.item_attributes.count() / 20
+    thinned = thin_out(model.item_attributes, items, ITEM_KEY)
+    assert own.exceptAll(thinned).isEmpty() and thinned.count() <= own.count() * 1.05
+    # A crowded map lets more rows pass, but never loses one.
+    crowded = thin_out(model.item_attributes, items, ITEM_KEY, words=4)
+    assert own.exceptAll(crowded).isEmpty() and crowded.count() > own.count()
+    assert "bit_or" in optimized(reports.finance_summary(model, ReportParams(**month)))
+    assert "bit_or" not in optimized(reports.finance_summary(model, ReportParams()))
