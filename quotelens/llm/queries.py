@@ -57,7 +57,7 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts per strong kind, a digest of their spans, and all spans."""
-    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"), row=secrets.stored_row())
     strong = [kind for kind, *_ in secrets.STRONG]
     of = lambda *kinds: F.filter("found", lambda x: x["kind"].isin(*kinds))
     listed = lambda spans: F.array_join(F.transform(

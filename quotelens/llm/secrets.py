@@ -40,17 +40,22 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
     return F.when(text.rlike(fast), rows)
 
 
+def stored_row() -> Column:
+    """A row's place in the stored file that a DataFrame reads; the same in every scan and retry."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+
+
 def _located(rows: DataFrame, text_column: str, scope: int) -> DataFrame:
-    """(row, found) for every row; see ``find_secrets``."""
+    """(__row, __found) for every row; see ``find_secrets``."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     empty = F.array().cast("array<struct<kind:string,rank:int,gap:int,length:int,ok:boolean>>")
-    hits = (rows.select("row", F.concat(*[F.coalesce(_matches(text, *rule), empty) for rule in STRONG + WEAK]).alias("hits"))
-            .select("row", F.posexplode_outer("hits").alias("place", "hit")).select("row", "place", "hit.*"))
-    in_kind = Window.partitionBy("row", "rank").orderBy("place")
+    hits = (rows.select("__row", F.concat(*[F.coalesce(_matches(text, *rule), empty) for rule in STRONG + WEAK]).alias("hits"))
+            .select("__row", F.posexplode_outer("hits").alias("place", "hit")).select("__row", "place", "hit.*"))
+    in_kind = Window.partitionBy("__row", "rank").orderBy("place")
     spans = (hits.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_kind))
              .withColumn("start", F.col("end") - F.col("length"))
              .withColumn("ok", F.coalesce("ok", F.lit(False)) & (F.col("length") > 0)))
-    by_start = Window.partitionBy("row").orderBy("start", "rank")
+    by_start = Window.partitionBy("__row").orderBy("start", "rank")
     near = F.lit(False)
     for weak, parts in COMPLEMENTS.items():
         part = F.col("ok") & F.col("kind").isin(*parts)
@@ -60,27 +65,29 @@ def _located(rows: DataFrame, text_column: str, scope: int) -> DataFrame:
         near = near | ((F.col("kind") == weak) & F.coalesce(
             F.least(F.col("start") - before, after - F.col("end")) <= scope, F.lit(False)))
     strong = F.col("kind").isin(*[k for k, *_ in STRONG])
-    return (spans.withColumn("reported", F.col("ok") & (strong | near)).groupBy("row")
+    return (spans.withColumn("reported", F.col("ok") & (strong | near)).groupBy("__row")
             .agg(F.sort_array(F.collect_list(
-                F.when(F.col("reported"), F.struct("start", "rank", "kind", "end")))).alias("found")))
+                F.when(F.col("reported"), F.struct("start", "rank", "kind", "end")))).alias("__found")))
 
 
-def find_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE_CHARS) -> DataFrame:
-    """Add ``found`` to every row: its secrets as (start, rank, kind, end) in code points.
+def find_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE_CHARS, row: Column | None = None,
+                 out: str = "found") -> DataFrame:
+    """Add ``out`` to every row: its secrets as (start, rank, kind, end) in code points.
 
-    Spans are sorted by start, then kind. NULL and empty texts have none, and
-    repeated rows each get their own result. Rows are told apart by their place in the
-    scan, so pass a DataFrame that reads stored files. A column named found is replaced.
+    Spans are sorted by start, then kind. NULL and empty texts have none, and repeated rows each get their own
+    result. ``row`` tells rows apart: ``stored_row()`` for a DataFrame that reads files, any unique column
+    otherwise. Without it, rows are numbered in scan order, which must then be the same in two scans. A column named ``out`` is replaced.
 
     The parts of a document meet in an interval join: for each weak span, the
     nearest complement on either side, within ``scope`` characters, decides.
     """
-    rows = docs.drop("found", "row").withColumn("row", F.monotonically_increasing_id())
-    return rows.join(_located(rows, text_column, scope), "row", "left").drop("row")
+    rows = docs.withColumn("__row", F.monotonically_increasing_id() if row is None else row)
+    return (rows.join(_located(rows, text_column, scope), "__row", "left").withColumn(out, F.col("__found"))
+            .drop("__row", "__found"))
 
 
-def redact_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE_CHARS) -> DataFrame:
-    """Replace every reported secret by ``[secret]``; rows, columns and all other text stay."""
+def redact_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOPE_CHARS, row: Column | None = None) -> DataFrame:
+    """Replace every reported secret by ``[secret]``; rows, columns and all other text stay. See ``find_secrets``."""
     text = F.col(text_column)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     step = lambda done, x: F.struct(
@@ -89,6 +96,6 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", scope: int = SCOP
             done["out"], text.substr((done["at"] + 1).cast("int"), (x["start"] - done["at"]).cast("int")),
             F.lit("[secret]"))).alias("out"))
     rest = lambda done: F.concat(done["out"], text.substr((done["at"] + 1).cast("int"), F.length(text)))
-    found = find_secrets(docs, text_column, scope)
-    clean = F.when(F.size("found") > 0, F.aggregate("found", start, step, rest)).otherwise(text)
+    clean = F.when(F.size("__secrets") > 0, F.aggregate("__secrets", start, step, rest)).otherwise(text)
+    found = find_secrets(docs, text_column, scope, row, out="__secrets")
     return found.withColumn(text_column, clean).select(*docs.columns)
