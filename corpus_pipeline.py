@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    return secrets.redact_secrets(docs)
+    return secrets.redact_secrets(docs, row=secrets.stored_row())
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
