@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from quotelens.functions.amounts import amount, plain_number
 from quotelens.sources.model import dimension
 
+# What decides which version of a dictionary is valid.
+VERSION_FIELDS = ("valid_from", "dict_id", "country_code", "valid_to")
+
+
 def _one_microsecond() -> Column:
     return F.expr("INTERVAL 1 MICROSECOND")
 
@@ -138,6 +142,14 @@ def one_rate_per_instant(dictionaries: DataFrame, name: str = RATE_DICTIONARY) -
 # One version per row
 # ---------------------------------------------------------------------------
 
+def _preferred(versions: Column, at: Column, country: Column) -> Column:
+    """The id of the version valid at ``at``: the country beats 'ALL', then the latest start, then the highest id."""
+    own = lambda v: F.coalesce(v["country_code"] == country, F.lit(False))
+    valid = F.filter(versions, lambda v: (own(v) | (v["country_code"] == F.lit("ALL"))) & _valid_at(at, v["valid_from"], v["valid_to"]))
+    return F.array_max(F.transform(valid, lambda v: F.struct(
+        own(v).alias("own"), v["valid_from"].alias("start"), v["dict_id"].alias("id"))))["id"]
+
+
 def attach_versions(df: DataFrame, dictionaries: DataFrame, names: Mapping[str, str | Column],
                     at: str = "created_at", country: str = "country_code") -> DataFrame:
     """Add one column per entry of ``names``: the version of that dictionary valid for each row of ``df``.
@@ -146,20 +158,13 @@ def attach_versions(df: DataFrame, dictionaries: DataFrame, names: Mapping[str,
     ones.  Same unit, valid at ``at``; the row's country beats 'ALL', then the latest start,
     then the highest id.  All names share one broadcast join on the unit.
     """
-    version = F.struct("valid_from", "dict_id", "country_code", "valid_to")
+    version = F.struct(*VERSION_FIELDS)
     named = {out: F.col("name") == F.lit(name) if isinstance(name, str) else name for out, name in names.items()}
     intervals = dictionaries.groupBy(F.col("unit").alias("_vu")).agg(
         *[F.collect_list(F.when(condition, version)).alias(f"_v_{out}") for out, condition in named.items()])
 
-    def preferred(versions: Column) -> Column:
-        own = lambda v: F.coalesce(v["country_code"] == F.col(country), F.lit(False))
-        valid = F.filter(versions, lambda v: (own(v) | (v["country_code"] == F.lit("ALL")))
-                         & _valid_at(F.col(at), v["valid_from"], v["valid_to"]))
-        return F.array_max(F.transform(valid, lambda v: F.struct(
-            own(v).alias("own"), v["valid_from"].alias("start"), v["dict_id"].alias("id"))))["id"]
-
     return (df.join(dimension(intervals), F.col("unit") == F.col("_vu"), "left")
-            .withColumns({out: preferred(F.col(f"_v_{out}")) for out in names})
+            .withColumns({out: _preferred(F.col(f"_v_{out}"), F.col(at), F.col(country)) for out in names})
             .drop("_vu", *[f"_v_{out}" for out in names]))
 
 
@@ -175,12 +180,19 @@ def attach_preferred_version(df: DataFrame, dictionaries: DataFrame, name: str |
 # ---------------------------------------------------------------------------
 
 def dictionary_as_of(quotes: DataFrame, dictionaries: DataFrame, name: str | Column,
-                     at: str = "created_at", country: str = "country_code") -> DataFrame:
+                     at: str = "created_at", country: str = "country_code", single: bool = False) -> DataFrame:
     """Every version of the quote's unit named ``name``, of its country or
     'ALL', valid at ``at``; all matches kept, no match gives NULL ``dict_id``.
 
-    ``name`` may be a column of ``quotes`` (a per-row dictionary name).
+    ``name`` may be a column of ``quotes`` (a per-row dictionary name).  With ``single``, each row gets
+    one version at most: its country's before 'ALL', then the latest start, then the highest id.
     """
+    if single:
+        named = dictionaries.groupBy(F.col("unit").alias("_du"), F.col("name").alias("_dn")).agg(
+            F.collect_list(F.struct(*VERSION_FIELDS)).alias("_versions"))
+        wanted = F.lit(name) if isinstance(name, str) else name
+        return (quotes.join(dimension(named), (F.col("unit") == F.col("_du")) & (F.col("_dn") == wanted), "left")
+                .withColumn("dict_id", _preferred(F.col("_versions"), F.col(at), F.col(country))).drop("_du", "_dn", "_versions"))
     versions = dictionaries.select(F.col("unit").alias("_du"), F.col("dict_id"),
                                    F.col("name").alias("_dn"), F.col("country_code").alias("_dc"),
                                    F.col("valid_from").alias("_df"), F.col("valid_to").alias("_dt"))

@@ -51,7 +51,7 @@ LOOKUP_PARAMETER = ("voice_main_factors", "credibility_factor", "value")
 LINK_BASE = "https://quotes.example.com/calculation"
 EXPORT_GENERATED_AT = datetime(2026, 7, 1, 6, 0)
 EXPORT_GENERATED_BY = "reporting"
-ALL_UNITS_REPORT = ReportParams(currency=TARGET_CURRENCY, lobs=REPORT_LOBS + ("0",))
+ALL_UNITS_REPORT = ReportParams(currency=TARGET_CURRENCY, lobs=REPORT_LOBS + ("0",), whole_register=True)
 
 
 def _model(spark: SparkSession, model_dir: str) -> src.QuoteModel:

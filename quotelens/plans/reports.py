@@ -102,6 +102,8 @@ def quote_header(quotes: DataFrame, results: DataFrame, codes: DataFrame, salesp
 
 
 def _filtered_quotes(model: QuoteModel, p: ReportParams) -> DataFrame:
+    if not p.whole_register and p.created_from is None and p.created_to is None:
+        raise ValueError("a report needs created_from or created_to; set whole_register to cover all quotes")
     q = model.quotes
     if p.units is not None:
         q = q.where(F.col("unit").isin(list(p.units)))
@@ -138,7 +140,7 @@ def _converted(slot: str, rate: Column, null_zero: bool = False) -> Column:
     return value * rate
 
 
-def finance_summary(model: QuoteModel, p: ReportParams = ReportParams(),
+def finance_summary(model: QuoteModel, p: ReportParams,
                     discount_dash: str = "zero") -> DataFrame:
     """Finance summary: one row per (quote, selected LOB) with 59 measures.
 
@@ -149,8 +151,12 @@ def finance_summary(model: QuoteModel, p: ReportParams = ReportParams(),
     quotes = _finance_quotes(model, p, discount_dash)
     rows = quotes.withColumn("_lob", F.explode_outer("lob_vals"))
     rows = rows.withColumn("lob", F.col("_lob.lob")).withColumn("lob_val", F.col("_lob.lob_val"))
-    return (rows.where(flt.lob_filter_expr(F.col("lob"), p.lobs))
-            .select(*[c for c in quotes.columns if c != "lob_vals"]))
+    report = (rows.where(flt.lob_filter_expr(F.col("lob"), p.lobs))
+              .select(*[c for c in quotes.columns if c != "lob_vals"]))
+    if not p.scaffold:
+        return report
+    places = report.sparkSession.createDataFrame([(0, 0, lob, 0.0) for lob in REPORT_LOBS], "id long, calc_number long, lob string, lob_val double")
+    return report.unionByName(places, allowMissingColumns=True)
 
 
 def _finance_quotes(model: QuoteModel, p: ReportParams, discount_dash: str) -> DataFrame:
@@ -230,7 +236,22 @@ def order_summary_rows(df: DataFrame, family: str = "calc_number", lob: str = "l
                       F.col(lob).asc_nulls_first(), F.col(version).asc(), *[F.col(t).asc() for t in tie])
 
 
-def summary_matrix(model: QuoteModel, p: ReportParams = ReportParams(),
+def report_order(report: str) -> list[Column]:
+    """The order in which a report lists its rows, for ``export_in_order`` or ``orderBy``.
+
+    Rows that the report itself leaves tied follow by unit and dictionary version, so that two exports agree.
+    """
+    orders = {
+        "finance_summary": [F.col("calc_number").asc(), lob_rank(F.col("lob")).asc(), F.col("lob").asc_nulls_first(),
+                            F.col("version").asc(), F.col("bu").asc(), F.col("id").asc()],
+        "item_detail": [F.col(c).asc() for c in ("calc_number", "version", "item_id", "attr_rank", "attr_id", "unit", "dict_id")],
+        "pricelist_detail": [F.col("calc_number").desc()] + [
+            F.col(c).asc() for c in ("version", "item_id", "attr_rank", "attr_id", "unit", "dict_id")],
+    }
+    return orders[report]
+
+
+def summary_matrix(model: QuoteModel, p: ReportParams,
                    network_capex: str = "as_written") -> DataFrame:
     """Matrix: one row per quote version, one converted revenue column per
     report LOB, plus the leading and trailing quote measures.
@@ -292,13 +313,14 @@ def render_value(df: DataFrame, rate: Column, kind: str = "kind", value: str = "
             .otherwise(v))
 
 
-def decoded_attributes(attrs_with_quote: DataFrame, dictionaries: DataFrame, rows: DataFrame) -> DataFrame:
+def decoded_attributes(attrs_with_quote: DataFrame, dictionaries: DataFrame, rows: DataFrame,
+                       single_version: bool = False) -> DataFrame:
     """Dictionary attributes joined to every valid version of their
     dictionary (country or 'ALL', valid at creation) and decoded; other rows
-    pass with NULL ``dict_id``.  Matching versions multiply rows."""
+    pass with NULL ``dict_id``.  Matching versions multiply rows, unless ``single_version`` picks one."""
     resolved = resolve_attribute(attrs_with_quote)
     wanted = F.when(F.col("kind") == F.lit("Dictionary"), F.col("dict_eff"))
-    versions = dictionary_as_of(resolved, dictionaries, wanted)
+    versions = dictionary_as_of(resolved, dictionaries, wanted, single=single_version)
     return decode_code(versions, rows, value="value_eff", out="label_decoded")
 
 
@@ -310,7 +332,20 @@ def report_label(labels: dict[str, str]) -> Column:
     return label
 
 
-def item_detail(model: QuoteModel, p: ReportParams = ReportParams(),
+def _amount_column(p: ReportParams) -> list[Column]:
+    """``amount``: the converted amount of well-formed currency attributes, if the report is to have it."""
+    value = F.when(F.col("kind") == F.lit("Currency"), amount("value_eff") * F.col("rate"))
+    return [value.alias("amount")] if p.numeric_amounts else []
+
+
+def _with_attribute_rows(detail: DataFrame, layout: dict, labels: dict[str, str]) -> DataFrame:
+    """The report and a placeholder row, with family 0, per attribute label of its layout."""
+    places = sorted({(0, labels[code], rank) for code, rank in layout.items() if code in labels}, key=lambda x: x[2])
+    rows = detail.sparkSession.createDataFrame(places, "calc_number long, attr_label string, attr_rank int")
+    return detail.unionByName(rows, allowMissingColumns=True)
+
+
+def item_detail(model: QuoteModel, p: ReportParams,
                 layout: dict = flt.DETAIL_LAYOUT) -> DataFrame:
     """Per quote, counted item and whitelisted attribute: the decoded value as
     of the quote date, label, rank and CRM loss reasons (26 columns)."""
@@ -333,9 +368,9 @@ def item_detail(model: QuoteModel, p: ReportParams = ReportParams(),
     item_rows = items.select("unit", "item_id", "quote_id", "renewal").join(header, QUOTE_KEY, "inner")
     facts = attrs.join(item_rows, ITEM_KEY, "inner")
     facts = attribute_layout(facts, layout)
-    decoded = decoded_attributes(facts, model.all_units("dictionaries"), model.all_units("dictionary_rows"))
+    decoded = decoded_attributes(facts, model.all_units("dictionaries"), model.all_units("dictionary_rows"), p.single_version)
     rate = F.col("rate")
-    return decoded.select(
+    detail = decoded.select(
         "unit", F.col("family_no").alias("calc_number"), "version",
         F.col("customer_name").alias("cust_name"), F.col("client_id").alias("nip"),
         F.col("ndata13").alias("contract_period"), "status", F.col("created_at").alias("created"),
@@ -349,7 +384,8 @@ def item_detail(model: QuoteModel, p: ReportParams = ReportParams(),
         renewal_mark("renewal").alias("renewal"),
         report_label(flt.DETAIL_LABELS).alias("attr_label"), F.col("rank").alias("attr_rank"), "attr_code",
         render_value(decoded, rate).alias("value"),
-        "dict_id", "attr_id", "quote_id")
+        "dict_id", "attr_id", "quote_id", *_amount_column(p))
+    return _with_attribute_rows(detail, layout, flt.DETAIL_LABELS) if p.scaffold else detail
 
 
 def _crm_key(c: Column) -> Column:
@@ -368,7 +404,7 @@ def with_opportunity(quotes: DataFrame, crm: DataFrame) -> DataFrame:
             .drop("_quote_key", "_crm_key"))
 
 
-def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
+def pricelist_detail(model: QuoteModel, p: ReportParams,
                      layout: dict = flt.PRICELIST_LAYOUT) -> DataFrame:
     """Per quote, price-list item and whitelisted attribute: suggested and
     final prices, decoded values and the LOB from the flag dictionary
@@ -399,8 +435,8 @@ def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
                  .join(header, QUOTE_KEY, "inner"))
     facts = attrs.join(item_rows, ITEM_KEY, "inner")
     facts = attribute_layout(facts, layout)
-    decoded = decoded_attributes(facts, dictionaries, rows)
-    return decoded.select(
+    decoded = decoded_attributes(facts, dictionaries, rows, p.single_version)
+    detail = decoded.select(
         "unit", F.col("family_no").alias("calc_number"), "version", "status", "item_id",
         F.col("customer_name").alias("cust_name"), F.col("bid_type").alias("bid_appr_type"),
         "cust_type", "comment", "salesman_name", "user_country",
@@ -408,7 +444,8 @@ def pricelist_detail(model: QuoteModel, p: ReportParams = ReportParams(),
         "product_name", report_label(flt.PRICELIST_LABELS).alias("attr_label"), F.col("rank").alias("attr_rank"),
         F.col("created_at").alias("created"), "product_code", "lob",
         render_value(decoded, F.col("rate")).alias("value"),
-        "attr_code", "dict_id", "attr_id", "quote_id")
+        "attr_code", "dict_id", "attr_id", "quote_id", *_amount_column(p))
+    return _with_attribute_rows(detail, layout, flt.PRICELIST_LABELS) if p.scaffold else detail
 
 
 def _rate_from_own_unit(df: DataFrame, dictionaries: DataFrame, rows: DataFrame,

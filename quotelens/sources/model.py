@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelens.sources.schemas import FIXED_SIZE_TABLES, SCHEMAS, SHARED_TABLES
 
@@ -25,6 +26,22 @@ def table_path(model_dir: str, table: str) -> str:
     return os.path.join(model_dir, f"{table}.parquet")
 
 
+# Stored types that read as a declared one without loss.
+READS_AS = {("timestamp", "timestamp_ntz"), ("int", "bigint"), ("smallint", "int"), ("float", "double")}
+
+
+def check_columns(stored: StructType, declared: StructType, path: str) -> None:
+    """Raise a ValueError naming every declared column that ``path`` lacks or stores under another type.
+
+    Spark itself would read a missing column as NULL.
+    """
+    types = {f.name: f.dataType.simpleString() for f in stored}
+    wrong = [f"{f.name} is {types.get(f.name, 'missing')}, not {f.dataType.simpleString()}" for f in declared
+             if types.get(f.name) != f.dataType.simpleString() and (types.get(f.name), f.dataType.simpleString()) not in READS_AS]
+    if wrong:
+        raise ValueError(f"{path}: {'; '.join(wrong)}")
+
+
 def read_table(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
     """Read one table of the model under its declared schema.
 
@@ -33,7 +50,9 @@ def read_table(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
     shuffle, and the result is broadcast to the large tables.
     """
     schema = SCHEMAS[table]
-    df = spark.read.schema(schema).parquet(table_path(model_dir, table))
+    path = table_path(model_dir, table)
+    check_columns(spark.read.parquet(path).schema, schema, path)
+    df = spark.read.schema(schema).parquet(path)
     return df.coalesce(1) if table in FIXED_SIZE_TABLES else df
 
 
@@ -114,6 +133,7 @@ class QuoteModel:
         self.model_dir = model_dir
         self.units = list(units) if units is not None else None
         self._cache: dict[str, DataFrame] = {}
+        self._whole: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -123,7 +143,11 @@ class QuoteModel:
     def all_units(self, name: str) -> DataFrame:
         """A table read for every unit; lookups such as rate tables of the
         home unit need rows outside the reported units."""
-        return read_table(self.spark, self.model_dir, name)
+        if self.units is None:
+            return self.table(name)
+        if name not in self._whole:
+            self._whole[name] = read_table(self.spark, self.model_dir, name)
+        return self._whole[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -8,9 +8,10 @@ a relational database in parallel, range-partitioned on a numeric column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.sources.schemas import SCHEMAS
@@ -42,6 +43,15 @@ def export_report(df: DataFrame, path: str, fmt: str = "parquet",
     return reader.load(path).select(*columns)
 
 
+def export_in_order(df: DataFrame, order: Sequence[Column], path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` as files under a new folder ``path`` that give its rows in ``order`` when read by name.
+
+    Each task sorts and writes one range of the order, so no task holds the whole report.
+    """
+    writer = df.orderBy(*order).write.mode("errorifexists").format(fmt)
+    (writer.option("header", "true") if fmt == "csv" else writer).save(path)
+
+
 def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str,
               lower_bound: int, upper_bound: int, num_partitions: int,
               properties: dict[str, str] | None = None, model_table: str | None = None) -> DataFrame:

@@ -112,4 +112,4 @@ def test_a_month_aggregates_only_its_items_attributes(spark):
     crowded = thin_out(model.item_attributes, items, ITEM_KEY, words=4)
     assert own.exceptAll(crowded).isEmpty() and crowded.count() > own.count()
     assert "bit_or" in optimized(reports.finance_summary(model, ReportParams(**month)))
-    assert "bit_or" not in optimized(reports.finance_summary(model, ReportParams()))
+    assert "bit_or" not in optimized(reports.finance_summary(model, ReportParams(whole_register=True)))

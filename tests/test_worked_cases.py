@@ -94,7 +94,7 @@ def rollup_model(spark):
 
 def test_finance_summary_rollups(spark, rollup_model):
     m = QuoteModel(spark, rollup_model)
-    rows = rep.finance_summary(m, ReportParams(lobs=("Data", "Voice"))).collect()
+    rows = rep.finance_summary(m, ReportParams(lobs=("Data", "Voice"), whole_register=True)).collect()
     got = by_key(rows, ["lob"])
     assert set(got) == {("Data",), ("Voice",)}
     assert got[("Data",)].lob_val == pytest.approx(25.0)
@@ -110,13 +110,13 @@ def test_finance_summary_rollups(spark, rollup_model):
 
 def test_finance_summary_no_lob_selection(spark, rollup_model):
     m = QuoteModel(spark, rollup_model)
-    rows = rep.finance_summary(m, ReportParams(lobs=("0",))).collect()
+    rows = rep.finance_summary(m, ReportParams(lobs=("0",), whole_register=True)).collect()
     assert len(rows) == 1 and rows[0].lob is None
 
 
 def test_summary_matrix_network_capex(spark, rollup_model):
     m = QuoteModel(spark, rollup_model)
-    p = ReportParams(lobs=("Data", "Voice"))
+    p = ReportParams(lobs=("Data", "Voice"), whole_register=True)
     row = rep.summary_matrix(m, p).collect()
     assert len(row) == 1
     assert row[0].renewal_class == "Mix"
@@ -362,7 +362,7 @@ def test_lob_filter_zero_alone_keeps_every_quote(spark, rollup_model):
     m = QuoteModel(spark, rollup_model)
     lobs = spark.createDataFrame([("Voice",), (None,)], "lob string")
     assert [r.lob for r in lobs.where(flt.lob_filter_expr(F.col("lob"), ["0"])).collect()] == [None]
-    rows = rep.finance_summary(m, ReportParams(lobs=("0",))).collect()
+    rows = rep.finance_summary(m, ReportParams(lobs=("0",), whole_register=True)).collect()
     assert [r.id for r in rows] == [1]
 
 
