@@ -636,6 +636,18 @@ def pricelist_matrix_job(spark, model_dir):
     return port.pricelist_matrix(_model(spark, model_dir))
 
 
+def quote_revisions_job(spark, model_dir):
+    return port.quote_revisions(_model(spark, model_dir))
+
+
+def threshold_what_if_job(spark, model_dir):
+    return port.threshold_what_if(_model(spark, model_dir))
+
+
+def status_at_month_end_job(spark, model_dir):
+    return port.status_at_month_end(_model(spark, model_dir))
+
+
 def renewal_decision_audit_job(spark, model_dir):
     return port.renewal_decision_audit(_model(spark, model_dir))
 

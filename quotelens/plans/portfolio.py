@@ -8,17 +8,19 @@ unit or one multi-site item does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.functions.amounts import amount
+from quotelens.functions.amounts import amount, integer, normalize_discount
 from quotelens.functions.labels import STATUS_ACCEPTED, STATUS_APPROVED, STATUS_SENT_FOR_APPROVAL
 from quotelens.operators import filters as flt
 from quotelens.operators.attributes import (
     ITEM_KEY, QUOTE_KEY, ROLLUP_MEASURES, lob_revenue, quote_measures_by_lob, resolve_attribute, with_own_product)
 from quotelens.operators.history import VERSION_KEY, first_time_in, status_milestones
 from quotelens.operators.lookups import fx_rate_as_of, one_lob_per_code
-from quotelens.operators.renewals import renewal_approvals
+from quotelens.operators.renewals import level_at, quotes_with_thresholds, renewal_approvals
 from quotelens.plans.reports import CONVERTED_SLOTS, CONVERTED_SLOTS_NULL_ZERO, quote_header, with_opportunity
 from quotelens.sources.model import HOME_UNIT, QuoteModel, dimension
 
@@ -163,6 +165,76 @@ def pricelist_matrix(model: QuoteModel, currency: str = "EUR") -> DataFrame:
     return (facts.groupBy("unit", "quote_id", "item_id", "product_code", "lob").agg(*[cell(c) for c in SHEET_COLUMNS]))
 
 
+def quote_revisions(model: QuoteModel) -> DataFrame:
+    """What each quote version changed against the one before it in its family.
+
+    Versions follow each other by number, then by quote. Changes are in local currency and NULL where either
+    side has no value. Items are counted by product: each quote's counts are added to its own row and taken
+    from the next version's, so that no list of items is ever compared.
+    """
+    number = F.coalesce(F.when(F.col("version").rlike("^[0-9]+$"), F.col("version").try_cast("decimal(38,0)")), F.lit(0))
+    family = Window.partitionBy("unit", "family_no").orderBy(number, "quote_id")
+    measures = {"mrc": amount("vdata5", empty=0.0), "nrc": amount("ndata12", empty=0.0), "capex": amount("ndata2", empty=0.0),
+                "months": integer("ndata13"), "discount": normalize_discount("vdata11", "zero")}
+    results = model.quote_results.select(*QUOTE_KEY, *[value.alias(name) for name, value in measures.items()])
+    versions = (model.quotes.select(*QUOTE_KEY, "family_no", "version").join(results, QUOTE_KEY, "left")
+                .select(*QUOTE_KEY, *measures, F.lag(F.struct("quote_id", *measures)).over(family).alias("before"),
+                        F.lead("quote_id").over(family).alias("next")))
+    counted = with_own_product(model.quote_items.where(F.col("counted") == F.lit("T")), model.all_units("products"), "inner", ("product_code",))
+    counts = counted.groupBy(*QUOTE_KEY, "product_code").agg(F.count("*").alias("n"))
+    sides = F.explode(F.array(F.struct("quote_id", F.col("n").alias("more")), F.struct(F.col("next").alias("quote_id"), (-F.col("n")).alias("more"))))
+    items = (counts.join(versions.select(*QUOTE_KEY, "next"), QUOTE_KEY).select("unit", "product_code", sides.alias("side"))
+             .groupBy("unit", "side.quote_id", "product_code").agg(F.sum("side.more").alias("more"))
+             .groupBy(*QUOTE_KEY).agg(F.sum(F.greatest("more", F.lit(0))).alias("items_added"),
+                                      F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("items_removed")))
+    return (versions.where("before is not null").join(items, QUOTE_KEY, "left")
+            .select(*QUOTE_KEY, F.col("before.quote_id").alias("previous_quote_id"),
+                    *[(F.col(name) - F.col(f"before.{name}")).alias(f"{name}_change") for name in measures],
+                    *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("items_added", "items_removed")]))
+
+
+def threshold_what_if(model: QuoteModel, percents: Sequence[int] = (50, 100, 200), currency: str = "EUR") -> DataFrame:
+    """Per unit, percentage and approval level: renewals, and their revenue, that would need the level.
+
+    The price-cut thresholds are multiplied by each percentage; the revenue limit and the band stay. At 100
+    the levels are today's. Quotes without a level, such as costing updates, are counted under NULL.
+    """
+    quotes = quotes_with_thresholds(model.quotes, model.quote_items, model.item_attributes, model.all_units("products"),
+                                    model.dictionaries, model.dictionary_rows)
+    renewed = model.quote_items.where(F.col("renewal") == F.lit("T")).select(*QUOTE_KEY)
+    levels = F.explode(F.array(*[F.struct(F.lit(p).alias("percent"), level_at(p).alias("level")) for p in percents]))
+    return (_rated(quotes.join(renewed, QUOTE_KEY, "left_semi"), model, currency)
+            .select("unit", (F.col("renewal_revenue") * F.col("rate")).alias("value"), levels.alias("case"))
+            .groupBy("unit", "case.percent", "case.level").agg(F.count("*").alias("quotes"), F.sum("value").alias("revenue")))
+
+
+def status_at_month_end(model: QuoteModel, currency: str = "EUR") -> DataFrame:
+    """Per unit, month and status: quotes whose latest event by the end of the month has the status, and their monthly revenue.
+
+    Months run up to that of the latest event. Quotes only count where their status changes: they enter one
+    status and leave another, and running totals over the months, exact to ten decimals, give who is there.
+    """
+    last_month = model.status_history.agg(F.max(month_of(F.col("changed_at")))).first()[0]
+    by_month = (model.status_history.groupBy(*VERSION_KEY, month_of(F.col("changed_at")).alias("month"))
+                .agg(F.max(F.struct("changed_at", "event_id", "status_id"))["status_id"].alias("status_id")))
+    stays = by_month.withColumn("left", F.lead("month").over(Window.partitionBy(*VERSION_KEY).orderBy("month")))
+    revenue = model.quote_results.select(*QUOTE_KEY, amount("vdata5", empty=0.0).alias("mrc"))
+    quotes = (_rated(model.quotes.select(*VERSION_KEY, "quote_id", "created_at").join(revenue, QUOTE_KEY, "left"), model, currency)
+              .select(*VERSION_KEY, (F.col("mrc") * F.col("rate")).try_cast("decimal(38,10)").alias("value")))
+    moves = F.explode(F.array(F.struct("month", F.lit(1).alias("sign")), F.struct(F.col("left").alias("month"), F.lit(-1).alias("sign"))))
+    changes = (quotes.join(stays, VERSION_KEY).select("unit", "status_id", "value", moves.alias("move")).where("move.month is not null")
+               .groupBy("unit", "status_id", "move.month")
+               .agg(F.sum("move.sign").alias("quotes"), F.sum(F.when(F.col("value").isNotNull(), F.col("move.sign"))).alias("valued"),
+                    F.sum(F.when(F.col("move.sign") > 0, F.col("value")).otherwise(-F.col("value"))).alias("mrc")))
+    months = Window.partitionBy("unit", "status_id").orderBy("month")
+    total = lambda c: F.sum(c).over(months.rowsBetween(Window.unboundedPreceding, 0)).alias(c)
+    until = F.coalesce(F.add_months(F.lead("month").over(months), -1), F.lit(last_month).cast("date"))
+    return (changes.select("unit", "status_id", total("quotes"), total("valued"), total("mrc"), "month", until.alias("until"))
+            .where(F.col("quotes") > 0)
+            .select("unit", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("month"), "status_id", "quotes",
+                    F.when(F.col("valued") > 0, F.col("mrc").cast("double")).alias("mrc")))
+
+
 def renewal_decision_audit(model: QuoteModel) -> DataFrame:
     """Per unit, stored and computed renewal decision: number of quotes and whether the two agree."""
     text = lambda c: F.nullif(F.trim(c), F.lit(""))

@@ -4,7 +4,7 @@ import glob
 
 from builders import base_header, ts, write_model
 
-from quotelens.plans import portfolio
+from quotelens.plans import jobs, portfolio
 from quotelens.sources.model import QuoteModel
 
 
@@ -33,3 +33,19 @@ def test_rows_without_a_target_are_set_aside(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "b" / "rows"))
     assert rows.count() == sum(missing for _, missing in got.values())
     assert '"item_id":2' in rows.where("reference = 'quote_items.quote_id'").collect()[0].row
+
+
+def test_stricter_and_looser_thresholds(spark, model_dir):
+    """At 100 percent the levels are today's; other percentages move quotes as the ladder says."""
+    from collections import Counter
+    today = jobs.renewal_approvals_job(spark, model_dir).collect()
+    model = QuoteModel(spark, model_dir)
+    renewed = {(r.unit, r.quote_id) for r in model.quote_items.where("renewal = 'T'").select("unit", "quote_id").collect()}
+    found = portfolio.threshold_what_if(model, percents=(0, 100, 1_000_000)).collect()
+    counts = {p: Counter({(r.unit, r.level): r.quotes for r in found if r.percent == p}) for p in (0, 100, 1_000_000)}
+    assert counts[100] == Counter((r.unit, r.level) for r in today if (r.unit, r.quote_id) in renewed)
+    per_unit = lambda c: {u: sum(n for (unit, _), n in c.items() if unit == u) for u, _ in c}
+    assert per_unit(counts[0]) == per_unit(counts[100]) == per_unit(counts[1_000_000])
+    # No cut reaches thresholds ten thousand times as high, and any cut exceeds thresholds of zero.
+    assert {level for _, level in counts[1_000_000]} <= {None, "LoA0"}
+    assert {level for _, level in counts[0]} <= {None, "LoA0", "LoA4"}
