@@ -49,7 +49,7 @@ def write_archives(records: DataFrame, folder: str) -> None:
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.col("record_type"),
         F.lit("\r\nWARC-Record-ID: <"), clean("record_id"),
-        F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit(">\r\nWARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), clean("url"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <"), clean("refers_to"), F.lit(
             ">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(F.lit("")),

@@ -1,11 +1,9 @@
 """Removing word passages that repeat across or within documents.
 
-Documents are parsed relative to an index of the whole corpus, as in relative
-Lempel-Ziv parsing. The index lists the phrases of all documents and is spread
-over the shuffle partitions; each document is looked up in every partition that
-can hold its phrases. Neighbouring phrases that occur elsewhere join into a factor. At a
-factor's boundary, where a phrase is found only in part, the windows are compared one by
-one. Factors of at least the window length are the repeated passages.
+Phrases are picked from every document by their content, so that equal passages have equal phrases, and looked
+up in an index of the whole corpus that is spread over the shuffle partitions. Neighbouring phrases that occur
+elsewhere join into one stretch. At its ends, where a phrase is found only in part, the windows are compared
+one by one. Every word in a window that occurs elsewhere is removed.
 """
 
 from __future__ import annotations
