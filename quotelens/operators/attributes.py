@@ -11,7 +11,8 @@ computed in that single pass, and the code list is pushed to the scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,6 +124,12 @@ def item_measures(attrs: DataFrame, measures: Mapping[str, Sequence[str]]) -> Da
             .agg(*[cond_sum(cs).alias(name) for name, cs in measures.items()]))
 
 
+def over_parts(attrs: DataFrame | Sequence[DataFrame], result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``result`` of the attribute rows; given in parts that have no item in common, each is worked on alone."""
+    parts = [attrs] if isinstance(attrs, DataFrame) else attrs
+    return reduce(DataFrame.unionByName, map(result, parts))
+
+
 def first_values(attrs: DataFrame, codes: Sequence[str]) -> DataFrame:
     """One row per item with the value of each code; the lowest attr_id wins
     when an item repeats a code, NULL when the code is absent."""
@@ -206,7 +213,7 @@ def _measure_sums(measures: Mapping[str, Sequence[str]]) -> list[Column]:
                    F.count_if(F.col("top") & (F.col("renewal") == F.lit("T"))).alias("renewed_items")]
 
 
-def quote_measures_by_lob(items: DataFrame, attrs: DataFrame, products: DataFrame,
+def quote_measures_by_lob(items: DataFrame, attrs: DataFrame | Sequence[DataFrame], products: DataFrame,
                           measures: Mapping[str, Sequence[str]], home_unit: str = HOME_UNIT) -> DataFrame:
     """``quote_measures`` with ``lob_vals``, the rows of ``lob_revenue`` as an
     array of (lob, lob_val), from one pass over the attribute rows.
@@ -216,7 +223,7 @@ def quote_measures_by_lob(items: DataFrame, attrs: DataFrame, products: DataFram
     """
     lobs = (home_lob_map(products, home_unit).groupBy("product_code")
             .agg(F.sort_array(F.collect_set("lob")).alias("lobs")))
-    per_item = item_measures(attrs, {**measures, "reve": REVENUE_CODES})
+    per_item = over_parts(attrs, lambda part: item_measures(part, {**measures, "reve": REVENUE_CODES}))
     parts = (counting_items(items, products).join(dimension(lobs), "product_code", "left")
              .join(per_item, ITEM_KEY, "left")
              .groupBy(*QUOTE_KEY, "lobs")

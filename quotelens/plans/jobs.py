@@ -30,6 +30,7 @@ from quotelens.plans import reports as rep
 from quotelens.plans.params import REPORT_LOBS, ReportParams
 from quotelens.session import new_run_folder
 from quotelens.sources import model as src
+from quotelens.sources.layout import store_model
 from quotelens.sources.sinks import export_report, with_run_metadata
 from quotelens.streaming import status_events as se
 
@@ -242,7 +243,7 @@ def render_value_job(spark, model_dir):
     quotes = lk.fx_rate_as_of(m.quotes.select("unit", "quote_id", "created_at", "country_code"),
                               dictionaries, rows, TARGET_CURRENCY, rate_unit=src.HOME_UNIT)
     items = m.quote_items.select("unit", "item_id", "quote_id").join(quotes, ["unit", "quote_id"], "inner")
-    facts = m.item_attributes.join(items, ["unit", "item_id"], "inner")
+    facts = attr.over_parts(m.attribute_parts(), lambda part: part.join(items, ["unit", "item_id"], "inner"))
     decoded = rep.decoded_attributes(facts, dictionaries, rows)
     return decoded.select("unit", "attr_id", "dict_id", rep.render_value(decoded, F.col("rate")).alias("value"))
 
@@ -423,7 +424,7 @@ def lob_pivot_job(spark, model_dir):
 
 def collapse_quote_job(spark, model_dir, mode: str = "as_written"):
     m = _model(spark, model_dir)
-    measures = attr.quote_measures_by_lob(m.quote_items, m.item_attributes, m.all_units("products"),
+    measures = attr.quote_measures_by_lob(m.quote_items, m.attribute_parts(), m.all_units("products"),
                                           {"network_capex": attr.NETWORK_CAPEX_CODES})
     n_lobs = F.size("lob_vals").cast("long")
     value = F.col("network_capex") * n_lobs if mode == "as_written" else F.col("network_capex")
@@ -602,6 +603,15 @@ def finance_summary_job(spark, model_dir):
     return rep.finance_summary(_model(spark, model_dir), ALL_UNITS_REPORT)
 
 
+def month_summary_job(spark, model_dir):
+    """Finance summary of one month, read from a copy of the model that is stored by month and by item."""
+    stored = new_run_folder(spark, "model")
+    store_model(spark, model_dir, stored)
+    month = ReportParams(currency=TARGET_CURRENCY, lobs=REPORT_LOBS + ("0",), created_from=REPORT_DAY.replace(day=1),
+                         created_to=REPORT_DAY)
+    return rep.finance_summary(_model(spark, stored), month)
+
+
 def summary_matrix_job(spark, model_dir):
     return rep.summary_matrix(_model(spark, model_dir), ALL_UNITS_REPORT)
 

@@ -27,6 +27,7 @@ from quotelens.operators.attributes import (
     ROLLUP_MEASURES,
     attribute_layout,
     lob_revenue,
+    over_parts,
     quote_measures_by_lob,
     renewal_class_expr,
     resolve_attribute,
@@ -104,7 +105,7 @@ def quote_header(quotes: DataFrame, results: DataFrame, codes: DataFrame, salesp
 def _filtered_quotes(model: QuoteModel, p: ReportParams) -> DataFrame:
     if not p.whole_register and p.created_from is None and p.created_to is None:
         raise ValueError("a report needs created_from or created_to; set whole_register to cover all quotes")
-    q = model.quotes
+    q = model.quotes_of_months(p.created_from, p.created_to)
     if p.units is not None:
         q = q.where(F.col("unit").isin(list(p.units)))
     if p.created_from is not None or p.created_to is not None:
@@ -116,12 +117,14 @@ def _filtered_quotes(model: QuoteModel, p: ReportParams) -> DataFrame:
     return q
 
 
-def _attributes_of(model: QuoteModel, items: DataFrame, p: ReportParams) -> DataFrame:
-    """The attribute table, thinned out to the items of a report that doesn't cover all quotes."""
+def _attributes_of(model: QuoteModel, items: DataFrame, p: ReportParams) -> list[DataFrame]:
+    """The parts of the attribute table, thinned out to the items of a report that doesn't cover all quotes."""
     limits = (p.units, p.created_from, p.created_to, p.modified_from, p.modified_to, p.family, p.customer_type,
               p.client, p.status or None)
-    attrs = model.item_attributes
-    return attrs if all(limit is None for limit in limits) else thin_out(attrs, items.select(*ITEM_KEY), ITEM_KEY)
+    parts = model.attribute_parts()
+    if all(limit is None for limit in limits):
+        return parts
+    return [thin_out(part, items.select(*ITEM_KEY), ITEM_KEY) for part in parts]
 
 
 def _results_filters(df: DataFrame, p: ReportParams, amounts: bool = True) -> DataFrame:
@@ -362,11 +365,11 @@ def item_detail(model: QuoteModel, p: ReportParams,
                              products, "inner", ("product_code",))
     items = flt.product_filter(items, p.products)
     wanted = items.join(quotes.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
-    attrs = flt.attribute_filter(_attributes_of(model, wanted, p), list(layout))
+    attrs = _attributes_of(model, wanted, p)
     # Items meet their quote first; the attribute rows, the largest input,
     # then take part in one shuffle join on the item key.
     item_rows = items.select("unit", "item_id", "quote_id", "renewal").join(header, QUOTE_KEY, "inner")
-    facts = attrs.join(item_rows, ITEM_KEY, "inner")
+    facts = over_parts(attrs, lambda part: flt.attribute_filter(part, list(layout)).join(item_rows, ITEM_KEY, "inner"))
     facts = attribute_layout(facts, layout)
     decoded = decoded_attributes(facts, model.all_units("dictionaries"), model.all_units("dictionary_rows"), p.single_version)
     rate = F.col("rate")
@@ -428,12 +431,12 @@ def pricelist_detail(model: QuoteModel, p: ReportParams,
     items = items.join(dimension(lobs), "product_code", "inner")
     items = items.where(flt.lob_filter_expr(F.col("lob"), p.lobs))
     wanted = items.join(quotes.select(*QUOTE_KEY), QUOTE_KEY, "left_semi")
-    attrs = flt.attribute_filter(_attributes_of(model, wanted, p), list(layout))
+    attrs = _attributes_of(model, wanted, p)
     # As in the item detail: items meet their quote before the attribute rows.
     item_rows = (items.select("unit", "item_id", "quote_id", "product_code",
                               F.col("name").alias("product_name"), "lob")
                  .join(header, QUOTE_KEY, "inner"))
-    facts = attrs.join(item_rows, ITEM_KEY, "inner")
+    facts = over_parts(attrs, lambda part: flt.attribute_filter(part, list(layout)).join(item_rows, ITEM_KEY, "inner"))
     facts = attribute_layout(facts, layout)
     decoded = decoded_attributes(facts, dictionaries, rows, p.single_version)
     detail = decoded.select(

@@ -9,10 +9,12 @@ data of the home unit whatever unit is reported.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,11 @@ from quotelens.sources.schemas import FIXED_SIZE_TABLES, SCHEMAS, SHARED_TABLES
 UNITS = ("PL", "HU", "RO", "SK", "IS")
 HOME_UNIT = "PL"
 
+# How ``sources.layout`` stores tables: the folder columns it adds, which readers never see,
+# and the column metadata that holds the number of buckets.
+CREATED_MONTH, BUCKETED, BUCKETS = "created_month", "bucketed", "buckets"
+ITEM_COLUMNS = ("unit", "item_id")
+
 
 def table_path(model_dir: str, table: str) -> str:
     return os.path.join(model_dir, f"{table}.parquet")
@@ -42,6 +49,26 @@ def check_columns(stored: StructType, declared: StructType, path: str) -> None:
         raise ValueError(f"{path}: {'; '.join(wrong)}")
 
 
+def month_number(moment: Column) -> Column:
+    """Year and month as one number, such as 202403."""
+    return F.year(moment) * 100 + F.month(moment)
+
+
+def bucket_table_name(path: str) -> str:
+    """Name in the session's catalog of the bucketed attribute rows under ``path``."""
+    return f"item_attributes_{hashlib.md5(path.encode()).hexdigest()}"
+
+
+def _stored_rows(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
+    """A table under its declared schema, with the folder columns of its layout if it has any."""
+    schema = SCHEMAS[table]
+    path = table_path(model_dir, table)
+    stored = spark.read.parquet(path).schema
+    check_columns(stored, schema, path)
+    folders = [f for f in stored if f.name in (CREATED_MONTH, BUCKETED)]
+    return spark.read.schema(StructType([*schema, *folders])).parquet(path)
+
+
 def read_table(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
     """Read one table of the model under its declared schema.
 
@@ -49,17 +76,11 @@ def read_table(spark: SparkSession, model_dir: str, table: str) -> DataFrame:
     aggregate and join among them then runs inside one task without a
     shuffle, and the result is broadcast to the large tables.
     """
-    schema = SCHEMAS[table]
-    path = table_path(model_dir, table)
-    check_columns(spark.read.parquet(path).schema, schema, path)
-    df = spark.read.schema(schema).parquet(path)
+    df = _stored_rows(spark, model_dir, table).drop(CREATED_MONTH, BUCKETED)
     return df.coalesce(1) if table in FIXED_SIZE_TABLES else df
 
 
-def unit_scan(spark: SparkSession, model_dir: str, table: str,
-              units: Iterable[str] | None = None) -> DataFrame:
-    """Rows of ``table`` for the listed units (exact codes); ``None`` keeps all."""
-    df = read_table(spark, model_dir, table)
+def _of_units(df: DataFrame, table: str, units: Iterable[str] | None) -> DataFrame:
     if units is None or table in SHARED_TABLES:
         return df
     units = list(units)
@@ -68,6 +89,12 @@ def unit_scan(spark: SparkSession, model_dir: str, table: str,
     return df.where(F.col("unit").isin(units))
 
 
+def unit_scan(spark: SparkSession, model_dir: str, table: str,
+              units: Iterable[str] | None = None) -> DataFrame:
+    """Rows of ``table`` for the listed units (exact codes); ``None`` keeps all."""
+    return _of_units(read_table(spark, model_dir, table), table, units)
+
+
 def shared_scan(spark: SparkSession, model_dir: str, table: str,
                 home_unit: str = HOME_UNIT) -> DataFrame:
     """Master data of the home unit, without its ``unit`` column."""
@@ -149,6 +176,37 @@ class QuoteModel:
             self._whole[name] = read_table(self.spark, self.model_dir, name)
         return self._whole[name]
 
+    def quotes_of_months(self, start: date | None, end: date | None) -> DataFrame:
+        """Quotes, without those of months before ``start`` or after ``end`` if the table is stored by month.
+
+        Only the files of those months are opened. A report's exact window still has to be applied.
+        """
+        rows = _stored_rows(self.spark, self.model_dir, "quotes")
+        if CREATED_MONTH not in rows.columns:
+            return self.quotes
+        for day, within in ((start, F.col(CREATED_MONTH).__ge__), (end, F.col(CREATED_MONTH).__le__)):
+            if day is not None:
+                rows = rows.where(within(day.year * 100 + day.month))
+        return _of_units(rows.drop(CREATED_MONTH), "quotes", self.units)
+
+    def attribute_parts(self) -> list[DataFrame]:
+        """``item_attributes`` in parts that have no item in common.
+
+        Stored in buckets by item, it has two: the buckets, whose rows stay where they are when grouped by item
+        or joined to items, and the items too large for a bucket. Otherwise it is one part.
+        """
+        path = table_path(self.model_dir, "item_attributes")
+        stored = self.spark.read.parquet(path).schema
+        if BUCKETED not in stored.fieldNames():
+            return [self.item_attributes]
+        table, schema = bucket_table_name(path), SCHEMAS["item_attributes"]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        # The files know their buckets, but Spark uses them only for tables in its catalog.
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY ({', '.join(ITEM_COLUMNS)}) "
+                       f"INTO {stored['item_id'].metadata[BUCKETS]} BUCKETS LOCATION '{path}/{BUCKETED}=true'")
+        large = _stored_rows(self.spark, self.model_dir, "item_attributes").where(~F.col(BUCKETED)).drop(BUCKETED)
+        return [_of_units(rows, "item_attributes", self.units) for rows in (self.spark.table(table), large)]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)
