@@ -5,8 +5,8 @@ month of creation, so a month's report opens that month's files only. Attribute
 in buckets by item, so grouping them by item or joining them to items moves none of them.
 
 A bucket is read by one task, which an item with very many rows would overload. Items with
-more rows than an average bucket are therefore kept apart, outside the buckets, where Spark
-splits them over tasks as usual. There are fewer such items than buckets.
+more than a quarter of an average bucket's rows are therefore kept apart, outside the buckets,
+where Spark splits them over tasks as usual. There are fewer than four such items per bucket.
 """
 
 from __future__ import annotations
@@ -37,13 +37,13 @@ def store_quotes(quotes: DataFrame, path: str) -> None:
 def store_attributes(attrs: DataFrame, path: str, buckets: int | None = None) -> None:
     """Write attribute rows to a new folder ``path``, in buckets by item (see ``bucket_count``).
 
-    Items with more rows than an average bucket, and rows without an item, go into a part without buckets.
+    Items with more than a quarter of an average bucket's rows, and rows without an item, go into a part without buckets.
     """
     buckets = buckets or bucket_count(attrs)
-    limit = attrs.count() / buckets
+    limit = attrs.count() / buckets / 4
     large = (attrs.groupBy(*ITEM_COLUMNS).count().where(F.col("count") > limit)
              .select(*ITEM_COLUMNS, F.lit(True).alias("_large")))
-    # Fewer items than buckets can exceed the average, so this side is small whatever the input.
+    # Fewer than four items per bucket can exceed the limit, so this side is small whatever the input.
     marked = attrs.join(F.broadcast(large), list(ITEM_COLUMNS), "left")
     apart = F.coalesce("_large", F.col("item_id").isNull() | F.col("unit").isNull())
     columns = [F.col(c).alias(c, metadata={BUCKETS: buckets}) if c == "item_id" else F.col(c) for c in attrs.columns]

@@ -83,13 +83,13 @@ def test_attribute_rows_are_not_shuffled(spark, folders):
 
 def test_missing_items_and_dates(spark):
     folder = tempfile.mkdtemp(prefix="run-")
-    rows = [dict(attr_id=i, item_id=item, unit="PL") for i, item in enumerate([None, None, None, 1, 1, 1, 1, 1, 2, 3])]
+    rows = [dict(attr_id=i, item_id=item, unit="PL") for i, item in enumerate([None, None, None, 1, 1, 1, 1, 1, 4, 4, 4, 2, 3])]
     rows.append(dict(attr_id=99, item_id=5))
     for name, some in (("some", rows), ("none", [])):
-        store_attributes(frame(spark, "item_attributes", some), f"{folder}/{name}/item_attributes.parquet", buckets=4)
+        store_attributes(frame(spark, "item_attributes", some), f"{folder}/{name}/item_attributes.parquet", buckets=2)
         parts = QuoteModel(spark, f"{folder}/{name}").attribute_parts()
         found = [sorted(r.attr_id for r in part.collect()) for part in parts]
-        assert found == ([[8, 9], [0, 1, 2, 3, 4, 5, 6, 7, 99]] if some else [[], []])
+        assert found == ([[11, 12], [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 99]] if some else [[], []])
 
 
 def test_quotes_without_a_date_are_kept(spark):
