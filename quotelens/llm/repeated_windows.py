@@ -119,6 +119,22 @@ def among(docs: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("bucket").drop("bucket"), marked.where("not bucket").drop("bucket")
 
 
+# A core with more than this part of all runs is dealt to several tasks.
+CORE_SHARES = 1000
+
+
+def of_cores(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Runs whose core is in ``counts`` (core, total), without gathering those of a frequent core in one task."""
+    share = (counts.agg(F.sum("total")).first()[0] or 0) / CORE_SHARES + 1
+    pieces = F.floor(F.col("total") / share).cast("int") + 1
+    # Fewer than CORE_SHARES cores can have more than one piece.
+    frequent = counts.where(pieces > 1).select("core", pieces.alias("pieces"))
+    piece = F.coalesce(F.pmod(F.xxhash64("key", "first"), F.col("pieces")).cast("int"), F.lit(0))
+    dealt = counts.select("core", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+    return (runs.join(F.broadcast(frequent), "core", "left").withColumn("piece", piece)
+            .join(dealt, ["core", "piece"]).select(*runs.columns))
+
+
 def repeated_spans(docs: DataFrame, scheme: Scheme, folder: str) -> DataFrame:
     """(key, spans) of the texts that hold repeated windows; spans are (start, end) in units.
 
@@ -134,8 +150,8 @@ def repeated_spans(docs: DataFrame, scheme: Scheme, folder: str) -> DataFrame:
 
     # Most cores occur once. They are dropped first, so that later steps see repeated text only.
     runs = docs.mapInArrow(_find_runs(scheme), "key long, first int, last int, core long, hull long")
-    repeated = runs.groupBy("core").agg(F.count("*").alias("total")).where("total > 1").select("core")
-    runs = stored(runs.join(repeated, "core"), "runs")
+    repeated = stored(runs.groupBy("core").agg(F.count("*").alias("total")).where("total > 1"), "cores")
+    runs = stored(of_cores(runs, repeated), "runs")
     hulls = runs.groupBy("hull").agg(F.count("*").alias("copies"), F.min("core").alias("core"),
                                      F.min(F.struct("key", "first", "last")).alias("sample"))
     cores = hulls.groupBy("core").agg(F.count("*").alias("hulls"), F.min("copies").alias("least"))

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quotelens.llm import (byte_repeats, contamination, html_text, hyperminhash, outliers, pairwise_quality, pieces, secrets,
-                           warc, word_factors)
+from quotelens.llm import (byte_repeats, contamination, html_text, hyperminhash, outliers, pairwise_quality, pieces,
+                           repeated_windows, secrets, warc, word_factors)
 
 SCHEMA = "doc_id long, text string, lang string, source string, found string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,9 +65,19 @@ def test_repeated_words_and_bytes(docs, tmp_path):
     data = [t.encode() for t in texts]
     got = {r.doc_id: r for r in byte_repeats.remove_repeated_bytes(docs, "doc_id", "text", str(tmp_path / "b")).collect()}
     for i, hit in enumerate(covered(data, 400)):
+        spans = sum(k - 1 not in hit for k in hit)
+        assert (got[i].n_units, got[i].n_removed, got[i].n_spans) == (len(data[i]), len(hit), spans)
         assert bytes(got[i].kept) == bytes(b for k, b in enumerate(data[i]) if k not in hit)
 
 
+def test_runs_of_a_frequent_core_are_dealt_to_several_tasks(spark):
+    runs = spark.range(6000).selectExpr("id AS key", "0 AS first", "IF(id % 3 = 0, -1, id DIV 6) AS core")
+    counts = runs.groupBy("core").agg(F.count("*").alias("total")).where("total > 1 AND core <> 7")
+    found = repeated_windows.of_cores(runs, counts)
+    assert found.exceptAll(runs.where("core <> 7")).isEmpty() and found.count() == runs.where("core <> 7").count()
+    assert repeated_windows.of_cores(runs, counts.limit(0)).isEmpty()
+
+
 def test_near_duplicates(docs, tmp_path):
     got = {r.doc_id: r for r in hyperminhash.near_duplicates(docs, "doc_id", "text", str(tmp_path / "n")).collect()}
     sets = []
