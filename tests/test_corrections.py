@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from quotelens.operators import ordering
 from quotelens.operators.forecast import contract_months, yearly_rates
 from quotelens.operators.history import status_durations
 from quotelens.operators.ordering import sequence_number
 from quotelens.plans import jobs
+from quotelens.sources.model import QuoteModel
 
 
 def test_numbers_are_complete_with_columns_outside_the_order(spark):
@@ -20,6 +22,20 @@ def test_numbers_are_complete_with_columns_outside_the_order(spark):
     assert first == rows.orderBy("k").limit(100).select("k").collect()
 
 
+def test_ranges_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 100)
+    out = sequence_number(spark.range(5_000).select(F.xxhash64("id").alias("k")), [F.col("k").desc()])
+    assert len(out.inputFiles()) > 40
+    rows = out.orderBy("seq").collect()
+    assert [r.seq for r in rows] == list(range(1, 5_001)) and rows == sorted(rows, key=lambda r: -r.k)
+
+
+def test_attribute_rows_are_joined_without_a_sort(spark, model_dir):
+    m = QuoteModel(spark, model_dir)
+    plan = jobs._attributes_of(m, m.quote_items.select("unit", "item_id"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_every_yearly_rate_is_read(spark):
     titles = ["name"] + [f"{y}_year" for y in range(1, 13)]
     versions = spark.createDataFrame(
