@@ -266,3 +266,19 @@ def test_empty_tables(spark, tmp_path):
     assert word_factors.remove_repeated_words(none, "doc_id", "text", str(tmp_path / "2")).count() == 0
     assert contamination.find_contamination(none, benchmark).count() == 0
     assert secrets.find_secrets(none).count() == 0
+
+
+def test_quality_weights_minimise_the_loss_over_all_pairs(spark):
+    """At the weights found, the slope of the loss over every pair is zero, also for rare texts among many."""
+    import numpy as np
+    rng = np.random.default_rng(5)
+    label = (np.arange(25_000) % 50 > 0).astype(int)
+    x = rng.normal(size=(len(label), pairwise_quality.N_FEATURES)) + 0.3 * label[:, None]
+    rows = spark.createDataFrame([(f.tolist(), int(y)) for f, y in zip(x, label)], "features array<double>, label int")
+    model = pairwise_quality.fit(rows, "label")
+    w, spread = np.array(model["weights"]), x.std(0) + 1e-6
+    good, bad = x[label == 1], x[label == 0]
+    wrong = 1 / (1 + np.exp((good @ w)[:, None] - bad @ w))
+    slope = (wrong.sum(0) @ bad - wrong.sum(1) @ good) / wrong.size / spread + pairwise_quality.RIDGE * w * spread
+    assert np.abs(slope).max() < 1e-4
+    assert np.isclose(model["threshold"], np.quantile(x @ w, np.mean(label == 0)))
