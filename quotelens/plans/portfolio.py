@@ -19,6 +19,7 @@ from quotelens.operators import filters as flt
 from quotelens.operators.attributes import (
     ITEM_KEY, QUOTE_KEY, ROLLUP_MEASURES, lob_revenue, quote_measures_by_lob, resolve_attribute, with_own_product)
 from quotelens.operators.history import VERSION_KEY, first_time_in, status_milestones
+from quotelens.operators.keyfilter import thin_out
 from quotelens.operators.lookups import fx_rate_as_of, one_lob_per_code
 from quotelens.operators.renewals import level_at, quotes_with_thresholds, renewal_approvals
 from quotelens.plans.reports import CONVERTED_SLOTS, CONVERTED_SLOTS_NULL_ZERO, quote_header, with_opportunity
@@ -274,9 +275,10 @@ def broken_references(model: QuoteModel, folder: str) -> DataFrame:
 
     The rows without a target are written to ``folder``/rows as (unit, reference, row
     as JSON). Rows are counted per key before the join, so one key with very many
-    rows is no burden. Opportunities have no unit; all other targets must be in the row's.
+    rows is no burden, and few rows other than those set aside are shuffled as a whole.
+    Opportunities have no unit; all other targets must be in the row's.
     """
-    spark = model.spark
+    spark, by_key = model.spark, ["unit", "reference", "key"]
     keyed, sources = [], []
     for name, rows, key, target, target_key in _references(model):
         on = ["unit"] if "unit" in target.columns else []
@@ -284,13 +286,16 @@ def broken_references(model: QuoteModel, folder: str) -> DataFrame:
         values = rows.where(key[0].isNotNull()).withColumns(dict(zip(parts, key)))
         found = target.select(*on, *[c.alias(p) for c, p in zip(target_key, parts)]).distinct().withColumn("found", F.lit(True))
         counts = values.groupBy("unit", *parts).agg(F.count("*").alias("rows")).join(found, [*on, *parts], "left")
-        text = F.to_json(F.struct(*parts)).alias("key")
-        keyed.append(counts.select("unit", F.lit(name).alias("reference"), text, "rows", F.col("found").isNull().alias("missing")))
-        sources.append(values.select("unit", F.lit(name).alias("reference"), text, F.to_json(F.struct(*rows.columns)).alias("row")))
+        text = F.to_json(F.struct(*parts)) if len(parts) > 1 else F.col(parts[0]).cast("string")
+        missing = F.col("found").isNull()
+        keyed.append(counts.select("unit", F.lit(name).alias("reference"), F.when(missing, text).alias("key"), "rows",
+                                   missing.alias("missing")))
+        sources.append((values.withColumns({"reference": F.lit(name), "key": text}), rows.columns))
     union = lambda frames: frames[0] if len(frames) == 1 else frames[0].union(union(frames[1:]))
     union(keyed).write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
-    missing = keys.where("missing").select("unit", "reference", "key")
-    (union(sources).join(missing, ["unit", "reference", "key"], "left_semi").drop("key").write.parquet(f"{folder}/rows"))
+    missing = keys.where("missing").select(*by_key)
+    likely = [thin_out(rows, missing, by_key).select(*by_key, F.to_json(F.struct(*columns)).alias("row")) for rows, columns in sources]
+    union(likely).join(missing, by_key, "left_semi").drop("key").write.parquet(f"{folder}/rows")
     return keys.groupBy("unit", "reference").agg(
         F.sum("rows").alias("checked"), F.sum(F.when(F.col("missing"), F.col("rows")).otherwise(0)).alias("missing"))

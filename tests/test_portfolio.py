@@ -32,6 +32,8 @@ def test_rows_without_a_target_are_set_aside(spark, tmp_path):
     assert glob.glob(str(tmp_path / "b" / "rows" / "*.parquet"))
     rows = spark.read.parquet(str(tmp_path / "b" / "rows"))
     assert rows.count() == sum(missing for _, missing in got.values())
+    keys = spark.read.parquet(str(tmp_path / "b" / "keys"))
+    assert keys.where("missing = (key is null)").isEmpty(), "only keys without a target are written"
     assert '"item_id":2' in rows.where("reference = 'quote_items.quote_id'").collect()[0].row
 
 
