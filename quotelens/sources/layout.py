@@ -14,17 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.sources.model import (BUCKETED, BUCKETS, CREATED_MONTH, ITEM_COLUMNS, bucket_table_name, input_bytes,
+from quotelens.sources.model import (BUCKETED, BUCKETS, CREATED_MONTH, ITEM_COLUMNS, bucket_table_name,
                                      month_number, read_table, table_path)
 from quotelens.sources.schemas import SCHEMAS
 
-# A bucket is one task's share, so the number of buckets follows the size of the table.
-BUCKET_BYTES = 256 << 20
+# A bucket is one task's share, so the number of buckets follows the number of rows. The size of
+# the files says little: rows can take twenty times as much once they are read.
+BUCKET_ROWS = 2_000_000
 
 
-def bucket_count(attrs: DataFrame) -> int:
-    """Buckets of about ``BUCKET_BYTES`` each, and at least one per core."""
-    return max(attrs.sparkSession.sparkContext.defaultParallelism, (input_bytes(attrs) or 0) // BUCKET_BYTES)
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Buckets of about ``BUCKET_ROWS`` each, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, rows // BUCKET_ROWS)
 
 
 def store_quotes(quotes: DataFrame, path: str) -> None:
@@ -39,8 +40,9 @@ def store_attributes(attrs: DataFrame, path: str, buckets: int | None = None) ->
 
     Items with more than a quarter of an average bucket's rows, and rows without an item, go into a part without buckets.
     """
-    buckets = buckets or bucket_count(attrs)
-    limit = attrs.count() / buckets / 4
+    rows = attrs.count()
+    buckets = buckets or bucket_count(attrs.sparkSession, rows)
+    limit = rows / buckets / 4
     large = (attrs.groupBy(*ITEM_COLUMNS).count().where(F.col("count") > limit)
              .select(*ITEM_COLUMNS, F.lit(True).alias("_large")))
     # Fewer than four items per bucket can exceed the limit, so this side is small whatever the input.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelens.plans import jobs, reports
 from quotelens.plans.params import ReportParams
-from quotelens.sources.layout import store_attributes, store_model
+from quotelens.sources.layout import bucket_count, store_attributes, store_model
 from quotelens.sources.model import QuoteModel
 
 MARCH = ReportParams(created_from=date(2024, 3, 1), created_to=date(2024, 3, 31))
@@ -81,6 +81,11 @@ def test_attribute_rows_are_not_shuffled(spark, folders):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_buckets_follow_the_number_of_rows(spark):
+    assert bucket_count(spark, 600_000_000) == 300
+    assert bucket_count(spark, 1_000) == spark.sparkContext.defaultParallelism
+
+
 def test_missing_items_and_dates(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     rows = [dict(attr_id=i, item_id=item, unit="PL") for i, item in enumerate([None, None, None, 1, 1, 1, 1, 1, 4, 4, 4, 2, 3])]
